@@ -428,3 +428,24 @@ def cv_report(spark: SparkSession, base_dir: str, grid: str = DEFAULT_GRID,
     df = _with_run(spark, base_dir, build, grid)
     append_csv(df, report_dir or f"{tables.fresh_dir(spark, 'cv-report')}")
     return df
+
+
+def grid_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every configuration of every grid with valid, reason and duplicate_of."""
+    from tripfit.operators.grids import validate_grid
+    return validate_grid(tables.load(spark, base_dir, tables.GRIDS))
+
+
+GRID_VALIDATION_SQL = """
+SELECT grid_name, CAST(config_no AS INTEGER) AS config_no, reason IS NULL AS valid, reason,
+       CAST(CASE WHEN first_no < config_no THEN first_no END AS INTEGER) AS duplicate_of
+FROM (SELECT *,
+        CASE WHEN NOT coalesce(isfinite(step) AND step > 0, false) THEN 'step'
+             WHEN NOT coalesce(isfinite(batch_fraction) AND batch_fraction > 0 AND batch_fraction <= 1, false)
+               THEN 'batch_fraction'
+             WHEN reg_type IS NOT NULL AND reg_type NOT IN ('l1', 'l2') THEN 'reg_type'
+             WHEN NOT coalesce(isfinite(reg_param) AND reg_param >= 0, false) THEN 'reg_param'
+        END AS reason,
+        min(config_no) OVER (PARTITION BY grid_name, step, batch_fraction, reg_type, reg_param) AS first_no
+      FROM tuning_grids)
+"""

@@ -131,30 +131,41 @@ class TuningRun:
         return {(c.config_no, g): self._fits[(c.config_no, g)] for c in configs for g in groups}
 
     # ---- cross-validation ----------------------------------------------
+    def score_configs(self, configs: Sequence[D.Config]) -> dict:
+        """(config_no, fold) -> (fit, n, mse, rmse, mae) over validation rows, in one pass.
+
+        Every fold model of ``configs`` is broadcast and each training row
+        is scored by the models of its own fold.
+        """
+        _ = self.counts
+        fits = self.fits(configs, list(range(self.k)))
+        models = [(c, g, f.weights, f.intercept) for (c, g), f in fits.items()]
+        valid = self.split.where(F.col("is_train"))
+        scored = S.score_fold_models(self.spark, valid, models, self.features).collect()
+        by_key = {(r["config_no"], r["fold"]): r for r in scored}
+        out = {}
+        for (c, g), f in fits.items():
+            r = by_key.get((c, g))
+            out[(c, g)] = (f, r["n"] if r else 0, r["mse"] if r else None,
+                           r["rmse"] if r else None, r["mae"] if r else None)
+        return out
+
     def fold_metrics(self) -> dict:
-        """(config_no, fold) -> (fit, n, mse, rmse, mae) over validation rows."""
+        """(config_no, fold) -> (fit, n, mse, rmse, mae) for every configuration."""
         if self._fold_metrics is None:
             t0 = time.time()
-            _ = self.counts
-            fits = self.fits(self.configs, list(range(self.k)))
-            models = [(c, g, f.weights, f.intercept) for (c, g), f in fits.items()]
-            valid = self.split.where(F.col("is_train"))
-            scored = S.score_fold_models(self.spark, valid, models, self.features).collect()
-            by_key = {(r["config_no"], r["fold"]): r for r in scored}
-            out = {}
-            for (c, g), f in fits.items():
-                r = by_key.get((c, g))
-                out[(c, g)] = (f, r["n"] if r else 0, r["mse"] if r else None,
-                               r["rmse"] if r else None, r["mae"] if r else None)
-            self._fold_metrics = out
+            self._fold_metrics = self.score_configs(self.configs)
             self.search_seconds = time.time() - t0
         return self._fold_metrics
 
-    def grid_rows(self) -> list[dict]:
+    def grid_rows(self, configs: Sequence[D.Config] | None = None, fm: dict | None = None) -> list[dict]:
         """Per configuration: parameters, fold-averaged rmse/mse/mae and finiteness."""
-        fm = self.fold_metrics()
+        if configs is None:
+            configs = self.configs
+        if fm is None:
+            fm = self.fold_metrics()
         rows = []
-        for c in self.configs:
+        for c in configs:
             vals = [fm[(c.config_no, g)] for g in range(self.k)]
 
             def mean(i):
@@ -184,12 +195,15 @@ class TuningRun:
     def refit(self, config_no: int) -> D.Fit:
         return self.fits([self.config(config_no)], [None])[(config_no, None)]
 
-    def holdout_scored(self, fit: D.Fit) -> DataFrame:
-        """Holdout rows with prediction ``w.x + b`` of the given model."""
+    def holdout_scored(self, fit: D.Fit, keep: Sequence[str] = ()) -> DataFrame:
+        """Holdout rows with prediction ``w.x + b`` of the given model.
+
+        ``keep`` names further example columns to carry along.
+        """
         p = F.lit(fit.intercept)
         for w, name in zip(fit.weights, self.features):
             p = p + F.lit(w) * F.col(name)
-        return self.split.where(~F.col("is_train")).select("row_id", "label", *self.features,
+        return self.split.where(~F.col("is_train")).select("row_id", "label", *self.features, *keep,
                                                              p.alias("prediction"))
 
 

@@ -53,3 +53,9 @@ def sf_mid(data_root) -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="tripfit-test-")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return str(data_root / "odd")

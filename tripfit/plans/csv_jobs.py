@@ -146,7 +146,7 @@ def trip_csv_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejects_of(validated(numbered_lines(_lines(spark, base_dir))))
 
 
-_VALID_CTE = f"""{NUMBERED_CTE},
+VALID_LINES_CTE = f"""{NUMBERED_CTE},
 f AS (SELECT *, string_split(line, ',') AS p FROM n),
 v AS (SELECT *,
         CASE WHEN len(p) <> 11 THEN 'field_count'
@@ -163,9 +163,9 @@ v AS (SELECT *,
         END AS reason
       FROM f)"""
 
-TRIP_CSV_REJECTS_SQL = f"WITH {_VALID_CTE} SELECT row_id, file_name, line_no, line, reason FROM v WHERE reason IS NOT NULL"
+TRIP_CSV_REJECTS_SQL = f"WITH {VALID_LINES_CTE} SELECT row_id, file_name, line_no, line, reason FROM v WHERE reason IS NOT NULL"
 
-PARSE_TRIP_CSV_SQL = f"""WITH {_VALID_CTE}
+PARSE_TRIP_CSV_SQL = f"""WITH {VALID_LINES_CTE}
 SELECT row_id, file_name, line_no, p[1] AS id,
        CAST(trim(p[6]) AS DOUBLE) AS pickup_longitude, CAST(trim(p[7]) AS DOUBLE) AS pickup_latitude,
        CAST(trim(p[8]) AS DOUBLE) AS dropoff_longitude, CAST(trim(p[9]) AS DOUBLE) AS dropoff_latitude,
@@ -182,7 +182,7 @@ def raw_layout_features(spark: SparkSession, base_dir: str) -> DataFrame:
         feat.lat_dist().alias("lat_dist"), feat.long_dist().alias("long_dist"))
 
 
-RAW_LAYOUT_FEATURES_SQL = f"""WITH {_VALID_CTE}
+RAW_LAYOUT_FEATURES_SQL = f"""WITH {VALID_LINES_CTE}
 SELECT file_name, line_no, CAST(CAST(trim(p[11]) AS BIGINT) AS DOUBLE) AS flight_time,
        abs(CAST(trim(p[9]) AS DOUBLE) - CAST(trim(p[7]) AS DOUBLE)) AS lat_dist,
        abs(CAST(trim(p[8]) AS DOUBLE) - CAST(trim(p[6]) AS DOUBLE)) AS long_dist
@@ -205,7 +205,7 @@ def file_line_lag(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("pickup").alias("last_pickup"))
 
 
-FILE_LINE_LAG_SQL = f"""WITH {_VALID_CTE},
+FILE_LINE_LAG_SQL = f"""WITH {VALID_LINES_CTE},
 t AS (SELECT file_name,
              CASE WHEN regexp_full_match(trim(p[3]), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
                   THEN TRY_CAST(trim(p[3]) AS TIMESTAMP) END AS pickup

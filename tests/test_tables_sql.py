@@ -36,3 +36,14 @@ def test_job_matches_sql(spark, sf_mid, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_matches_sql_on_odd_tables(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql, rel=1e-6, abs_tol=1e-6)
+
+
+def test_large_model_catalogue_is_scored_in_bounded_ranges(spark, odd_dir, monkeypatch):
+    from tripfit.operators import scoring
+
+    monkeypatch.setattr(scoring, "BROADCAST_MODEL_ROWS", 2)
+    scored = models.predict(spark, odd_dir)
+    assert scored.rdd.getNumPartitions() >= 1
+    assert_same(scored, odd_dir, models.PREDICT_SQL, rel=1e-6, abs_tol=1e-6)
+    assert_same(models.regression_metrics(spark, odd_dir), odd_dir, models.REGRESSION_METRICS_SQL,
+                rel=1e-6, abs_tol=1e-6)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripfit.functions import features as feat
 from tripfit.operators import examples as X
+from tripfit.operators.prefix import key_at_ranks
 from tripfit.operators import scoring as S
 from tripfit.sources import tables
 
@@ -53,26 +54,56 @@ FROM (SELECT model_id, model_name,
 
 
 def latest_versions(models: DataFrame) -> DataFrame:
-    """Each model_name's version with the latest trained_at, ties to the greater model_id."""
-    w = Window.partitionBy("model_name").orderBy(F.col("trained_at").desc(), F.col("model_id").desc())
-    return models.withColumn("_v", F.row_number().over(w)).where("_v = 1").drop("_v")
+    """Each model_name's version with the latest trained_at, ties to the greater model_id.
+
+    ``max`` of a struct led by (trained_at, model_id) picks the version in
+    one aggregation, reduced map-side, so a name with many versions never
+    gathers them in one task.
+    """
+    rest = [c for c in models.columns if c not in ("model_name", "trained_at", "model_id")]
+    best = models.groupBy("model_name").agg(F.max(F.struct("trained_at", "model_id", *rest)).alias("_v"))
+    return best.select(*[F.col(f"_v.{c}").alias(c) if c != "model_name" else F.col(c) for c in models.columns])
 
 
 def score_trips(rows: DataFrame, models: DataFrame, model_count: int) -> DataFrame:
     """Every row against every model, each weight applied to the feature it names.
 
-    The output is rows x models by definition.  The model table is a small
-    catalogue and is broadcast when it holds at most
-    ``BROADCAST_MODEL_ROWS`` rows; a larger one is joined as a plain
-    Cartesian product.
+    The output is rows x models by definition, and the models are a small
+    catalogue: each task scores its rows against a broadcast copy.  Up to
+    ``BROADCAST_MODEL_ROWS`` models go in one broadcast; a larger catalogue
+    is cut into model_id ranges of at most that many models (exact bounds
+    found without sorting), each range broadcast and scored in turn, so no
+    broadcast grows beyond the bound.
     """
     m = models.select("model_id", "features", "weights", "intercept")
     if model_count <= S.BROADCAST_MODEL_ROWS:
-        m = F.broadcast(m)
-    return rows.join(m, how="cross").select(
-        "model_id", "row_id", F.col("trip_duration").cast("double").alias("label"),
-        S.named_prediction().alias("prediction"),
-    )
+        ranges = [m]
+    else:
+        step = S.BROADCAST_MODEL_ROWS
+        ranks = list(range(step, model_count, step))
+        bounds = key_at_ranks(m, "model_id", ranks)
+        cuts = [bounds[r] for r in ranks]
+        ranges = []
+        lo = None
+        for hi in cuts + [None]:
+            cond = F.lit(True)
+            if lo is not None:
+                cond = cond & (F.col("model_id") > F.lit(lo))
+            if hi is not None:
+                cond = cond & (F.col("model_id") <= F.lit(hi))
+            ranges.append(m.where(cond))
+            lo = hi
+    parts = [
+        rows.join(F.broadcast(part), how="cross").select(
+            "model_id", "row_id", F.col("trip_duration").cast("double").alias("label"),
+            S.named_prediction().alias("prediction"),
+        )
+        for part in ranges
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def _usable_trips(spark, base_dir) -> DataFrame:

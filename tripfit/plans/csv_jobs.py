@@ -85,15 +85,19 @@ n AS (SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_id, file_nam
 NUMBER_TRIP_FILES_SQL = f"WITH {NUMBERED_CTE} SELECT row_id, file_name, line_no, line FROM n"
 
 
-def write_numbered(numbered: DataFrame, out_dir: str) -> DataFrame:
+def write_numbered(numbered: DataFrame, out_dir: str, with_csv: bool = True) -> DataFrame:
     """Write the numbered table (Parquet) and the numbered CSV file; return the table.
 
     The CSV has the header ``row_id`` plus the original header and holds
-    ``row_id,line`` in row order; both outputs replace earlier ones.
+    ``row_id,line`` in row order; both outputs replace earlier ones.  The
+    CSV needs a global sort, so jobs that only reuse the numbered rows
+    pass ``with_csv=False`` and write the table alone.
     """
     table_dir = f"{out_dir}/numbered"
     numbered.write.mode("overwrite").parquet(table_dir)
     table = numbered.sparkSession.read.parquet(table_dir)
+    if not with_csv:
+        return table
     csv_text = F.concat(F.col("row_id").cast("string"), F.lit(","), F.col("line"))
     (table.orderBy("row_id").select(csv_text.alias(f"row_id,{C.HEADER}"))
      .write.mode("overwrite").option("header", True).option("quote", "").option("escape", "")
@@ -137,7 +141,7 @@ def rejects_of(v: DataFrame) -> DataFrame:
 def parse_trip_csv(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
     """Valid numbered trip lines as typed trips; invalid lines go to a rejects table."""
     out = tables.fresh_dir(spark, "parsed-trips")
-    numbered = write_numbered(numbered_lines(_lines(spark, base_dir)), out)
+    numbered = write_numbered(numbered_lines(_lines(spark, base_dir)), out, with_csv=False)
     return parse_numbered(numbered, rejects_dir=f"{out}/rejects", strict=strict)
 
 

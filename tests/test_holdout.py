@@ -90,3 +90,26 @@ def test_learning_curve_cuts_exact_prefixes(spark, sf_small):
             assert r["n_rows"] == min(size, len(usable))
     full = tuning.holdout_report(spark, sf_small).collect()[0]
     assert curve[None]["rmse"] == pytest.approx(full["rmse"], rel=1e-9)
+
+
+def test_distance_bands_cover_every_holdout_row(spark, odd_dir):
+    from tripfit.plans import features
+
+    km = {r["row_id"]: r["haversine_km"] for r in features.haversine(spark, odd_dir).collect()}
+    preds = holdout.holdout_predictions(spark, odd_dir).collect()
+    edges = list(holdout.DISTANCE_BAND_EDGES_KM)
+    bands = {}
+    for r in preds:
+        d = km[r["row_id"]]
+        i = max(j for j, e in enumerate(edges) if d >= e)
+        hi = edges[i + 1] if i + 1 < len(edges) else None
+        bands.setdefault((edges[i], hi), []).append((r, d))
+    got = {(r["band_from_km"], r["band_to_km"]): r for r in holdout.metrics_by_distance(spark, odd_dir).collect()}
+    assert set(got) == set(bands)
+    assert sum(r["n"] for r in got.values()) == len(preds)
+    for key, rs in bands.items():
+        g = got[key]
+        assert g["n"] == len(rs)
+        assert g["rmse"] == pytest.approx(math.sqrt(sum(r["residual"] ** 2 for r, _ in rs) / len(rs)), rel=1e-9)
+        assert g["mae"] == pytest.approx(sum(abs(r["residual"]) for r, _ in rs) / len(rs), rel=1e-9)
+        assert g["mean_km"] == pytest.approx(sum(d for _, d in rs) / len(rs), rel=1e-9)

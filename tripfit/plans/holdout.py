@@ -28,6 +28,9 @@ RESIDUAL_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 # Relative rank accuracy of the quantile sketch is 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 LEARNING_CURVE_SIZES = (1000, 10000, 50000, 100000, 500000, 1000000, None)
+# Lower edges, in km, of the great-circle distance bands of the error breakdown;
+# each band runs up to the next edge, the last one is open.
+DISTANCE_BAND_EDGES_KM = (0.0, 1.0, 2.0, 5.0, 10.0, 20.0)
 
 
 def _examples_with_hour(trips: DataFrame) -> DataFrame:
@@ -38,6 +41,7 @@ def _examples_with_hour(trips: DataFrame) -> DataFrame:
         feat.lat_dist().alias("lat_dist"),
         feat.long_dist().alias("long_dist"),
         F.hour("pickup_datetime").alias("hour"),
+        feat.haversine_km().alias("haversine_km"),
     )
 
 
@@ -86,6 +90,36 @@ def metrics_by_hour(spark: SparkSession, base_dir: str, grid: str = tuning.DEFAU
     )
 
 
+def metrics_by_distance(spark: SparkSession, base_dir: str, grid: str = tuning.DEFAULT_GRID) -> DataFrame:
+    """The tuned model's holdout rmse, mae and mean label per band of trip distance.
+
+    The model sees only coordinate differences; the breakdown by
+    great-circle distance shows where that fails (short urban hops and
+    long airport runs).  Like the hourly breakdown it is one aggregation
+    over a handful of groups, with the distance carried on each example.
+    """
+    run = _tuned_run(spark, base_dir, grid)
+    try:
+        s = scored_holdout(run, keep=["haversine_km"])
+    finally:
+        run.release()
+    d = F.col("haversine_km")
+    edges = DISTANCE_BAND_EDGES_KM
+    lo = F.lit(edges[0])
+    hi = F.lit(edges[1])
+    for a, b in zip(edges[1:], list(edges[2:]) + [None]):
+        lo = F.when(d >= a, F.lit(a)).otherwise(lo)
+        hi = F.when(d >= a, F.lit(b).cast("double")).otherwise(hi)
+    r = F.col("residual")
+    return s.groupBy(lo.alias("band_from_km"), hi.alias("band_to_km")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sqrt(F.avg(r * r)).alias("rmse"),
+        F.avg(F.abs(r)).alias("mae"),
+        F.avg("label").alias("mean_label"),
+        F.avg(d).alias("mean_km"),
+    )
+
+
 def approx_residual_quantiles(spark: SparkSession, base_dir: str, grid: str = tuning.DEFAULT_GRID,
                               qs: Sequence[float] = RESIDUAL_QUANTILES) -> DataFrame:
     """Quantiles of the tuned model's holdout residuals from one mergeable sketch pass."""

@@ -128,10 +128,11 @@ class GradientSums:
     def train_sums(self, fraction: float, exclude_group: int | None) -> np.ndarray:
         """Sums per step over every group except ``exclude_group``; shape (T + 1, K)."""
         j = self.fractions.index(fraction)
-        total = self.values[j].sum(axis=1)
         if exclude_group is None:
-            return total
-        return total - self.values[j][:, self.groups.index(exclude_group)]
+            return self.values[j].sum(axis=1)
+        # Adding up the others, not subtracting one: an extreme row of a
+        # group must leave no trace in the sums without that group.
+        return np.delete(self.values[j], self.groups.index(exclude_group), axis=1).sum(axis=1)
 
     def total_sums(self, fraction: float = 1.0) -> np.ndarray:
         return self.train_sums(fraction, None)
@@ -269,21 +270,33 @@ def descend(
     return v, its
 
 
+# Models that one slice of ``fit_configs`` runs side by side.
+FIT_SLICE = 4096
+
+
 def fit_configs(
     sums: GradientSums,
     configs: Sequence[Config],
     exclude_groups: Sequence[int | None],
     tolerance: float = DEFAULT_TOLERANCE,
+    slice_width: int = FIT_SLICE,
 ) -> list[tuple[Config, int | None, Fit]]:
     """Fit every configuration on every training set given by an excluded group.
 
     ``None`` in ``exclude_groups`` means all groups (a refit on the whole
     training split).  Returns (config, excluded group, fit) triples.
+    Models run side by side in slices of ``slice_width``, so memory does
+    not grow with the grid.
     """
-    d = len(sums.features)
     pairs = [(cfg, g) for cfg in configs for g in exclude_groups]
-    if not pairs:
-        return []
+    return [fit for first in range(0, len(pairs), slice_width)
+            for fit in _fit_slice(sums, pairs[first:first + slice_width], tolerance)]
+
+
+def _fit_slice(
+    sums: GradientSums, pairs: Sequence[tuple[Config, int | None]], tolerance: float
+) -> list[tuple[Config, int | None, Fit]]:
+    d = len(sums.features)
     train = np.stack([sums.train_sums(cfg.batch_fraction if cfg.batch_fraction < 1 else 1.0, g)
                       if cfg.batch_fraction > 0 else np.zeros_like(sums.values[0].sum(axis=1))
                       for cfg, g in pairs])

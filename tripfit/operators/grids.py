@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from tripfit.functions.features import is_finite
 from tripfit.operators.descent import Config
 
-# A parameter grid is a small table; this bounds what is fetched to the driver.
-MAX_CONFIGS = 100_000
-
 
 def validate_grid(grids: DataFrame) -> DataFrame:
     """One row per configuration: grid_name, config_no, valid, reason, duplicate_of.
@@ -49,11 +46,8 @@ def valid_configs(grids: DataFrame, grid_name: str) -> tuple[list[Config], int]:
         g.select("config_no", "step", "batch_fraction", "reg_type", "reg_param")
         .join(checked, "config_no")
         .orderBy("config_no")
-        .limit(MAX_CONFIGS + 1)
         .collect()
     )
-    if len(rows) > MAX_CONFIGS:
-        raise ValueError(f"grid {grid_name!r} has more than {MAX_CONFIGS} configurations")
     configs = [
         Config(int(r["config_no"]), float(r["step"]), float(r["batch_fraction"]),
                r["reg_type"], float(r["reg_param"]))

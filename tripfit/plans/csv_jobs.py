@@ -99,9 +99,10 @@ def write_numbered(numbered: DataFrame, out_dir: str, with_csv: bool = True) ->
     if not with_csv:
         return table
     csv_text = F.concat(F.col("row_id").cast("string"), F.lit(","), F.col("line"))
-    (table.orderBy("row_id").select(csv_text.alias(f"row_id,{C.HEADER}"))
-     .write.mode("overwrite").option("header", True).option("quote", "").option("escape", "")
-     .csv(f"{out_dir}/csv"))
+    header = numbered.sparkSession.range(1).select(
+        F.lit(0).cast("long").alias("row_id"), F.lit(f"row_id,{C.HEADER}").alias("text"))
+    (header.union(table.select("row_id", csv_text)).orderBy("row_id").select("text")
+     .write.mode("overwrite").text(f"{out_dir}/csv"))
     return table
 
 
@@ -194,7 +195,7 @@ FROM v WHERE reason IS NULL"""
 
 
 # A pickup time written as yyyy-MM-dd HH:mm:ss.
-PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PICKUP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def file_line_lag(spark: SparkSession, base_dir: str) -> DataFrame:

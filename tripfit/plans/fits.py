@@ -240,7 +240,7 @@ def scaled_ridge_cv(spark: SparkSession, base_dir: str, strengths=SCALED_RIDGE_S
     """Ten-fold cross-validation of the scaled ridge model over a list of strengths.
 
     Per-fold moment sums come from one aggregation; each fold's training
-    moments are the total minus that fold.  All strength-by-fold models
+    moments are the sums of the other folds.  All strength-by-fold models
     are then scored in one broadcast pass.
     """
     split = X.split_examples(X.trip_examples(tables.load(spark, base_dir, tables.TRIPS)), k=k)
@@ -250,11 +250,11 @@ def scaled_ridge_cv(spark: SparkSession, base_dir: str, strengths=SCALED_RIDGE_S
         empty = [f for f in range(k) if f not in per_fold]
         if empty:
             raise ValueError(f"empty cross-validation fold(s): {empty}")
-        total = [sum(v[i] for v in per_fold.values()) for i in range(6)]
+        without = {f: [sum(v[i] for g, v in per_fold.items() if g != f) for i in range(6)] for f in range(k)}
         models = []
         for ri, r in enumerate(strengths):
             for f in range(k):
-                part = [total[i] - per_fold[f][i] for i in range(6)]
+                part = without[f]
                 w, b = _scaled_ridge_from_moments(*part, r)
                 models.append((ri, f, [float(x) for x in w], b))
         scored = S.score_fold_models(spark, train, models, FEATURES).collect()

@@ -116,3 +116,26 @@ def test_near_vectors_equal_all_pairs(spark):
     assert np.mean([got[i].component_id == groups[i] for i in range(305)]) > 0.98
     assert all(got[i].kept and got[i].n_links == 0 for i, *_ in odd)
     assert near_vectors(spark, frame.limit(0)).count() == 0
+
+
+def test_lines_removed_are_those_that_comparing_all_lines_finds(spark, documents):
+    # Sentences of few kinds, so that many lines are equal, one edit apart or nearly so.
+    draw = random.Random(5)
+    lines = [[draw.choice("abc") for _ in range(draw.randint(3, 8))] for _ in range(300)]
+    rows = [(i, "\n".join(" ".join(f"{x}." for x in line) for line in lines[3 * i : 3 * i + 3])) for i in range(100)]
+
+    def near(a, b):
+        if a == b:
+            return True
+        if min(len(a), len(b)) < 5 or abs(len(a) - len(b)) > 1:
+            return False
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        short, long = sorted((a, b), key=len)
+        return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+    kept = [line for i, line in enumerate(lines) if not any(near(line, x) for x in lines[:i])]
+    # A repeated row is the same document, not a repeat of its lines.
+    got = without_repeated_lines(spark, documents(rows + rows[:1])).dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
+    found = [line for row in got for line in row.text.split("\n") if line]
+    assert found == [" ".join(f"{x}." for x in line) for line in kept]

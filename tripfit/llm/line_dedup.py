@@ -4,11 +4,12 @@ The near repeats are found by their deletion neighbourhoods. A line is a sequenc
 variants with one sentence deleted are hashed, and two lines with an equal variant are one edit
 apart: one sentence replaced (same place deleted in both) or one inserted (deleted in one only).
 Only the earliest line of each variant is needed, so no pairs are listed, however common a line is.
+Only lines that share half of their sentences with another line get variants; no others can match.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripfit.llm.stages import settled
@@ -23,6 +24,47 @@ def _sentences(line: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(line), _SPACE, " ")), r"(?<=[.!?;]) ")
 
 
+def _half_keys(least_sentences: int) -> Column:
+    """Hashes of a line's first and last sentences, a little under half each; null for short lines.
+
+    One edit leaves one half as it is, so lines one edit apart have such a hash in common. Lengths
+    may differ by one, so each line has the halves of its own length and of the next smaller one.
+    """
+    count, keys = F.size("sentences"), []
+    for fewer in (1, 2):
+        half = F.greatest(F.floor((count - fewer) / 2).cast("int"), F.lit(0))
+        keys.append(F.xxhash64(F.lit("first"), half, F.slice("sentences", F.lit(1), half)))
+        keys.append(F.xxhash64(F.lit("last"), half, F.slice("sentences", count - half + 1, half)))
+    return F.when(count >= least_sentences, F.array_distinct(F.array(*keys)))
+
+
+def _with_equal_halves(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """line_id and at of the first of each line that shares a half with a different line."""
+    firsts = firsts.select("line_id", "at")
+    halves = lines.select("line_id", "at", F.explode("halves").alias("half")).join(firsts, ["line_id", "at"], "left_semi")
+    shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1")
+    return halves.join(shared, "half", "left_semi").select("line_id", "at").distinct()
+
+
+def _placed(sentences: str, shift: int) -> Column:
+    """One hash of a list of sentences, each taken with its place moved down by `shift`."""
+    hashes = F.transform(sentences, lambda x, i: F.xxhash64(x, i - shift))
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x))
+
+
+def _deletions(lines: DataFrame) -> DataFrame:
+    """For each sentence of each line, the hash (as by _placed) of the line without it.
+
+    Sentences after the deleted one move down by one place. A running XOR gives all hashes of a line
+    in one pass over it, however long it is.
+    """
+    rows = lines.select("line_id", "at", _placed("sentences", 1).alias("moved"), F.posexplode("sentences").alias("deleted", "sentence"))
+    stays, moves = F.xxhash64("sentence", "deleted"), F.xxhash64("sentence", F.col("deleted") - 1)
+    before = Window.partitionBy("line_id").orderBy("deleted").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = F.bit_xor(stays.bitwiseXOR(moves)).over(before)
+    return rows.select("line_id", "at", "deleted", running.bitwiseXOR(stays).bitwiseXOR(F.col("moved")).alias("variant"))
+
+
 def repeated_lines(spark: SparkSession, docs: DataFrame, least_sentences: int = LEAST_SENTENCES) -> DataFrame:
     """doc_id and removed, the places (from 0) of the lines to remove, for documents with such lines.
 
@@ -33,18 +75,17 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, least_sentences: int =
     lines = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     hashed = F.transform(_sentences(F.col("line")), lambda x: F.xxhash64(x))
     lines = lines.select(F.struct("doc_id", "place").alias("at"), hashed.alias("sentences"))
-    lines = settled(spark, lines.withColumn("line_id", F.xxhash64("sentences")))
-    firsts = lines.groupBy("line_id").agg(F.min("at").alias("at"), F.any_value("sentences").alias("sentences"))
-    firsts = settled(spark, firsts)
-
-    whole = F.col("sentences")
-    count = F.size(whole)
-    long = firsts.where(count >= least_sentences)
-    without = long.select("line_id", "at", F.posexplode(F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(
-        F.concat(F.slice(whole, F.lit(1), i - 1), F.slice(whole, i + 1, count))))).alias("deleted", "variant"))
+    lines = settled(spark, lines.select("at", F.xxhash64("sentences").alias("line_id"), "sentences", _half_keys(least_sentences).alias("halves")))
+    firsts = settled(spark, lines.groupBy("line_id").agg(F.min("at").alias("at")))
+
+    long = _with_equal_halves(lines.where("halves IS NOT NULL"), firsts)
+    long = long.join(lines.select("line_id", "at", "sentences"), ["line_id", "at"]).dropDuplicates(["line_id"])
+    long = settled(spark, long)
+    without = settled(spark, _deletions(long))
+    long = long.select("line_id", "at", _placed("sentences", 0).alias("variant"), F.lit(True).alias("whole"))
     replaced = without.select("line_id", "at", F.xxhash64("variant", "deleted").alias("variant"), F.lit(True).alias("whole"))
     shorter = without.select("line_id", "at", "variant", F.lit(False).alias("whole"))
-    variants = replaced.union(shorter).union(long.select("line_id", "at", F.xxhash64("sentences"), F.lit(True)))
+    variants = replaced.union(shorter).union(long)
     # A line with a sentence deleted matches only whole lines; replaced sentences match each other.
     earliest = variants.groupBy("variant").agg(
         F.min("at").alias("any"), F.min(F.when(F.col("whole"), F.col("at"))).alias("of_whole"), F.count("*").alias("lines")

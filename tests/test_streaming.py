@@ -1,5 +1,7 @@
 import os
+from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from compare import assert_same
 
@@ -105,3 +107,25 @@ def test_scoring_equals_batch_scoring_after_restart(spark, odd_dir, scratch):
     want = models.batch_score_pending(spark, odd_dir)
     assert got.columns == want.columns
     assert _rows(got) == _rows(want)
+
+
+def test_hourly_counts_follow_arrival_time(spark, tmp_path):
+    # Made-up trips: the second has a pickup dated in the future; the last file comes out of order.
+    arrivals = [("2016-01-04 10:05", "2016-01-04 10:30", 100), ("2026-05-01 00:10", "2016-01-05 00:00", 200),
+                ("2016-01-04 10:50", "2016-01-06 00:00", 300), ("2016-03-01 08:00", "2016-03-01 09:00", 400),
+                ("2016-01-04 10:59", "2016-01-07 00:00", 500)]
+    folder, state = tmp_path / "taxi_trips.parquet", str(tmp_path / "state")
+    folder.mkdir()
+    for i, (pickup, received, duration) in enumerate(arrivals):
+        row = {"row_id": i, "id": f"id{i}", "pickup_datetime": datetime.fromisoformat(pickup),
+               "received_at": datetime.fromisoformat(received), "trip_duration": duration}
+        pq.write_table(pa.Table.from_pylist([row]), folder / f"{i}.parquet")
+        S.hourly_trip_counts(spark, str(tmp_path), state)
+        if i == 3:
+            assert [(r.trips, r.mean_duration) for r in S.final_hours(spark, state).collect()] == [(2, 200.0)]
+    expected = {("2016-01-04 10", 3, 300.0), ("2026-05-01 00", 1, 200.0), ("2016-03-01 08", 1, 400.0)}
+    _forget_last_commit(state)
+    for _ in range(2):
+        got = S.hourly_trip_counts(spark, str(tmp_path), state).collect()
+        assert len(got) == 3
+        assert {(f"{r.window_start:%Y-%m-%d %H}", r.trips, r.mean_duration) for r in got} == expected

@@ -159,10 +159,6 @@ WHERE rn = 1"""
 # Trips per pickup hour, with late arrivals counted in their own hour.
 
 LATE_LIMIT = "30 days"
-# The watermark trails the newest pickup hour by the lateness limit plus
-# the width of a window, so an hour closes only when no row of it can
-# still arrive on time.
-WATERMARK_DELAY = "30 days 2 hours"
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("trips", T.LongType()),
@@ -170,17 +166,13 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def _hourly_partials(trips: DataFrame) -> DataFrame:
+def _hourly_totals(trips: DataFrame) -> DataFrame:
+    """Per pickup hour, the on-time rows' totals and the newest arrival of any row."""
     on_time = F.col("received_at") <= F.col("pickup_datetime") + F.expr(f"INTERVAL {LATE_LIMIT}")
-    hour = F.date_trunc("hour", "pickup_datetime")
-    return (
-        trips.where(on_time)
-        .select(hour.alias("window_start"), hour.cast("timestamp").alias("_event_hour"), "trip_duration")
-        .withWatermark("_event_hour", WATERMARK_DELAY)
-        .groupBy("_event_hour", "window_start")
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum("trip_duration").alias("duration_sum"),
-             F.count("trip_duration").alias("durations"))
-    )
+    duration = F.when(on_time, F.col("trip_duration"))
+    return trips.groupBy(F.date_trunc("hour", "pickup_datetime").alias("window_start")).agg(
+        F.count(F.when(on_time, 1)).alias("trips"), F.sum(duration).alias("duration_sum"),
+        F.count(duration).alias("durations"), F.max("received_at").alias("newest_arrival"))
 
 
 def _mean(total: str, n: str) -> F.Column:
@@ -188,19 +180,37 @@ def _mean(total: str, n: str) -> F.Column:
 
 
 def start_hourly_counts(trips: DataFrame, out_dir: str) -> StreamingQuery:
-    """Appends each pickup hour's count and mean duration once the hour is final."""
-    final = _hourly_partials(trips).select(
-        "window_start", "trips", _mean("duration_sum", "durations").alias("mean_duration"))
-    writer = (final.writeStream.outputMode("append").format("parquet")
-              .option("path", f"{out_dir}/hours"))
+    """Emits each pickup hour's count and mean duration once the hour is final.
+
+    An hour is final when the newest arrival is over the lateness limit past
+    its end.  The clock is the arrival time, so a trip with a pickup dated in
+    the future closes no hour.  The state holds one row per pickup hour, not
+    per trip.  If files come out of order and an on-time row turns up for an
+    hour already emitted, the hour is emitted again and replaces its old row.
+    """
+
+    def sink(totals: DataFrame, batch_id: int) -> None:
+        totals = totals.persist()
+        clock = totals.agg(F.max("newest_arrival")).first()[0]
+        closes = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {LATE_LIMIT}")
+        final = _hours(totals).where(closes < F.lit(clock and str(clock)).cast("timestamp_ntz"))
+        emitted = final_hours(totals.sparkSession, out_dir, before=batch_id).alias("emitted")
+        same = [F.col(f"final.{c}").eqNullSafe(F.col(f"emitted.{c}")) for c in HOURLY_SCHEMA.fieldNames()]
+        R.write_batch(final.alias("final").join(emitted, same, "left_anti"), batch_id, f"{out_dir}/hours")
+        totals.unpersist()
+
+    writer = _hourly_totals(trips).writeStream.outputMode("complete").foreachBatch(sink)
     return R.run_to_end(writer, f"{out_dir}/checkpoint")
 
 
-def final_hours(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The hours emitted as final so far."""
-    if not tables.path_exists(spark, f"{out_dir}/hours"):
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    return spark.read.schema(HOURLY_SCHEMA).parquet(f"{out_dir}/hours")
+def _hours(totals: DataFrame) -> DataFrame:
+    mean = _mean("duration_sum", "durations").alias("mean_duration")
+    return totals.where("trips > 0").select("window_start", "trips", mean)
+
+
+def final_hours(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The hours emitted as final so far, or by the batches before one."""
+    return R.current_rows(spark, f"{out_dir}/hours", HOURLY_SCHEMA, ["window_start"], before)
 
 
 def open_hours(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -208,11 +218,11 @@ def open_hours(spark: SparkSession, out_dir: str) -> DataFrame:
     if not tables.path_exists(spark, f"{out_dir}/checkpoint/state"):
         return spark.createDataFrame([], HOURLY_SCHEMA)
     state = spark.read.format("statestore").load(f"{out_dir}/checkpoint")
-    key = F.col("key").cast("struct<event_hour:timestamp,window_start:timestamp_ntz>")
-    value = F.col("value").cast("struct<trips:bigint,duration_sum:bigint,durations:bigint>")
-    return state.select(key.alias("k"), value.alias("v")).select(
-        F.col("k.window_start").alias("window_start"), F.col("v.trips").alias("trips"),
-        _mean("v.duration_sum", "v.durations").alias("mean_duration"))
+    key = F.col("key").cast("struct<window_start:timestamp_ntz>")
+    value = F.col("value").cast(
+        "struct<trips:bigint,duration_sum:bigint,durations:bigint,newest_arrival:timestamp_ntz>")
+    totals = state.select(key.alias("k"), value.alias("v")).select("k.*", "v.*")
+    return _hours(totals).join(final_hours(spark, out_dir), "window_start", "left_anti")
 
 
 def hourly_trip_counts(spark: SparkSession, base_dir: str, state_dir: str | None = None,

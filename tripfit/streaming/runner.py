@@ -76,9 +76,15 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).parquet(path)
 
 
-def current_rows(spark: SparkSession, path: str, schema: T.StructType, key: list[str]) -> DataFrame:
-    """The newest change of each key in a change log, columns as in ``schema``."""
+def current_rows(spark: SparkSession, path: str, schema: T.StructType, key: list[str],
+                 before: int | None = None) -> DataFrame:
+    """The newest change of each key in a change log, columns as in ``schema``.
+
+    With ``before``, only the changes of earlier batches than that one count.
+    """
     log = read_batches(spark, path, schema)
+    if before is not None:
+        log = log.where(F.col(BATCH_COLUMN) < before)
     rest = [f.name for f in schema.fields if f.name not in key]
     newest = log.groupBy(*key).agg(F.max_by(F.struct(*rest), F.col(BATCH_COLUMN)).alias("_v"))
     return newest.select(*[F.col(f"_v.{c}").alias(c) if c in rest else F.col(c) for c in schema.fieldNames()])

@@ -215,7 +215,8 @@ def similar_texts(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     members = settled(spark, per_set.join(clusters, "set_id"))
     blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
     members = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-    texts = docs.select("doc_id", "text").join(members, "doc_id")
+    # The members grow with the documents, so they are merged, not broadcast, at every size.
+    texts = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     paired = _sets_of(texts, words).withColumn("other", other)
     paired = paired.select(

@@ -182,7 +182,9 @@ def read_archives(archives: DataFrame, page_id_type: str = "long", range_bytes:
     names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
     kinds = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary()]
     schema = "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string, payload binary"
-    found = ranges.repartition("path", "start").mapInArrow(batches, schema)
+    # A given number keeps Spark from merging these tiny rows, each of which is much work, into one task.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = ranges.repartition(tasks, "path", "start").mapInArrow(batches, schema)
     return found.withColumns({name: F.col(name).cast(page_id_type) for name in ("page_id", "refers_to")})
 
 

@@ -46,7 +46,7 @@ def test_key_at_ranks_equals_sorted_keys(spark):
     df = spark.createDataFrame(rows, "k long").repartition(7)
     ordered = sorted(keys)
     ranks = [1, 2, 777, 3000, 4321, len(keys) - 1, len(keys), len(keys) + 1]
-    got = prefix.key_at_ranks(df, "k", ranks, max_exact=64, buckets=16)
+    got = prefix.key_at_ranks(df, "k", ranks, buckets=16)
     for r in ranks:
         assert got[r] == (ordered[r - 1] if r <= len(keys) else None), r
 

@@ -2,13 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripfit.functions.features import is_finite
 from tripfit.operators.descent import Config
 
 
+def parameter_grid(
+    spark: SparkSession,
+    grid_name: str,
+    steps: Sequence[float],
+    batch_fractions: Sequence[float],
+    reg_types: Sequence[str | None],
+    reg_params: Sequence[float],
+) -> DataFrame:
+    """One configuration for each combination of one value from each list.
+
+    config_no counts from 0: the strength changes fastest, then the type,
+    the batch fraction and the step.  Executors work the combinations out
+    from config_no, so a grid may have any size.  Every list needs a value.
+    """
+    lists = {
+        "step": (steps, "double"),
+        "batch_fraction": (batch_fractions, "double"),
+        "reg_type": (reg_types, "string"),
+        "reg_param": (reg_params, "double"),
+    }
+    size, columns = 1, {}
+    for name, (values, kind) in reversed(lists.items()):
+        if not values:
+            raise ValueError(f"no values for {name}")
+        place = F.floor(F.col("id") / size) % len(values)
+        columns[name] = F.get(F.array(*[F.lit(v).cast(kind) for v in values]), place.cast("int"))
+        size *= len(values)
+    return spark.range(size).select(
+        F.lit(grid_name).alias("grid_name"), F.col("id").cast("int").alias("config_no"),
+        *[columns[name].alias(name) for name in lists],
+    )
+
+
 def validate_grid(grids: DataFrame) -> DataFrame:
     """One row per configuration: grid_name, config_no, valid, reason, duplicate_of.
 

@@ -5,8 +5,8 @@ the ``n``-th smallest key.  Sorting all keys, or a ``row_number`` window
 over the whole table, would put every key through one task.  Instead the
 key range of each wanted rank is narrowed by histograms: one aggregation
 per round counts the rows in equal-width buckets of every open range,
-the bucket holding the rank becomes the next range, and once a range
-holds few enough rows its keys are fetched and the rank is read off.
+and the bucket holding the rank becomes the next range, until that is a
+single key.
 Every round is one small aggregate over the table, and the number of
 rounds grows with the logarithm of the key range.
 """
@@ -18,13 +18,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys fetched to the driver to finish one rank; a range holding more is narrowed further.
-MAX_EXACT_KEYS = 50_000
 BUCKETS = 4096
 
 
 def key_at_ranks(df: DataFrame, key: str, ranks: Sequence[int],
-                 max_exact: int = MAX_EXACT_KEYS, buckets: int = BUCKETS) -> dict[int, int | None]:
+                 buckets: int = BUCKETS) -> dict[int, int | None]:
     """The ``r``-th smallest value (from 1) of the integer column ``key`` for each rank.
 
     Repeated key values count once per row.  A rank above the row count
@@ -34,32 +32,23 @@ def key_at_ranks(df: DataFrame, key: str, ranks: Sequence[int],
     stats = keys.agg(F.count(F.lit(1)).alias("n"), F.min("k").alias("lo"), F.max("k").alias("hi")).collect()[0]
     total, lo, hi = stats["n"], stats["lo"], stats["hi"]
     out: dict[int, int | None] = {}
-    # Open searches: rank -> (lo, hi, rows below lo, rows in [lo, hi]).
-    open_: dict[int, tuple[int, int, int, int]] = {}
+    # Open searches: rank -> (lo, hi, rows below lo).
+    open_: dict[int, tuple[int, int, int]] = {}
     for r in ranks:
         if r < 1:
             raise ValueError("ranks start at 1")
         if r > total:
             out[r] = None
         else:
-            open_[r] = (lo, hi, 0, total)
+            open_[r] = (lo, hi, 0)
     while open_:
-        small = {r: s for r, s in open_.items() if s[3] <= max_exact or s[0] == s[1]}
-        for r, (a, b, below, _) in small.items():
-            if a == b:
-                out[r] = a
-                continue
-            vals = [row["k"] for row in keys.where((F.col("k") >= a) & (F.col("k") <= b))
-                    .orderBy("k").limit(r - below).collect()]
-            out[r] = vals[-1]
-            del open_[r]
-        for r in small:
-            open_.pop(r, None)
+        out.update({r: a for r, (a, b, _) in open_.items() if a == b})
+        open_ = {r: s for r, s in open_.items() if r not in out}
         if not open_:
             break
         # One aggregation buckets the rows of every open range.
         tags = []
-        for i, (r, (a, b, _, _)) in enumerate(open_.items()):
+        for i, (r, (a, b, _)) in enumerate(open_.items()):
             width = (b - a) // buckets + 1
             bucket = F.floor((F.col("k") - F.lit(a)) / F.lit(width)).cast("long")
             tags.append(F.when((F.col("k") >= a) & (F.col("k") <= b), F.struct(F.lit(i).alias("i"), bucket.alias("b"))))
@@ -69,14 +58,14 @@ def key_at_ranks(df: DataFrame, key: str, ranks: Sequence[int],
         for row in hist:
             per.setdefault(row["i"], []).append((row["b"], row["c"]))
         nxt = {}
-        for i, (r, (a, b, below, _)) in enumerate(open_.items()):
+        for i, (r, (a, b, below)) in enumerate(open_.items()):
             width = (b - a) // buckets + 1
             acc = below
             for bk, c in sorted(per.get(i, [])):
                 if acc + c >= r:
                     na = a + bk * width
                     nb = min(b, na + width - 1)
-                    nxt[r] = (na, nb, acc, c)
+                    nxt[r] = (na, nb, acc)
                     break
                 acc += c
         open_ = nxt

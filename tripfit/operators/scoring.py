@@ -10,8 +10,7 @@ from pyspark.sql import types as T
 
 from tripfit.functions import features as feat
 
-# Model tables up to this many rows are broadcast to every task; larger
-# ones are scored in chunks of this size, each chunk broadcast in turn.
+# Models are broadcast in slices of this many, one after the other.
 BROADCAST_MODEL_ROWS = 20_000
 
 
@@ -98,8 +97,7 @@ def score_fold_models(
     """Error metrics of each (config_no, fold) model over rows of that fold.
 
     The model table is bounded by the grid size times the number of folds
-    and is broadcast; above :data:`BROADCAST_MODEL_ROWS` it is processed in
-    broadcast chunks.  Every row is scored by the models of its own fold.
+    and is broadcast in slices of :data:`BROADCAST_MODEL_ROWS`.  Every row is scored by the models of its own fold.
     """
     parts = []
     for start in range(0, max(len(models), 1), BROADCAST_MODEL_ROWS):

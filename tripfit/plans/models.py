@@ -68,31 +68,22 @@ def latest_versions(models: DataFrame) -> DataFrame:
 def score_trips(rows: DataFrame, models: DataFrame, model_count: int) -> DataFrame:
     """Every row against every model, each weight applied to the feature it names.
 
-    The output is rows x models by definition, and the models are a small
-    catalogue: each task scores its rows against a broadcast copy.  Up to
-    ``BROADCAST_MODEL_ROWS`` models go in one broadcast; a larger catalogue
-    is cut into model_id ranges of at most that many models (exact bounds
-    found without sorting), each range broadcast and scored in turn, so no
-    broadcast grows beyond the bound.
+    The output is rows x models by definition. The models are cut into
+    model_id ranges of ``BROADCAST_MODEL_ROWS`` models (exact bounds found
+    without sorting), and each range is broadcast and scored in turn, so a
+    broadcast has the same bound for a catalogue of any size.
     """
     m = models.select("model_id", "features", "weights", "intercept")
-    if model_count <= S.BROADCAST_MODEL_ROWS:
-        ranges = [m]
-    else:
-        step = S.BROADCAST_MODEL_ROWS
-        ranks = list(range(step, model_count, step))
-        bounds = key_at_ranks(m, "model_id", ranks)
-        cuts = [bounds[r] for r in ranks]
-        ranges = []
-        lo = None
-        for hi in cuts + [None]:
-            cond = F.lit(True)
-            if lo is not None:
-                cond = cond & (F.col("model_id") > F.lit(lo))
-            if hi is not None:
-                cond = cond & (F.col("model_id") <= F.lit(hi))
-            ranges.append(m.where(cond))
-            lo = hi
+    ranks = list(range(S.BROADCAST_MODEL_ROWS, model_count, S.BROADCAST_MODEL_ROWS))
+    bounds = key_at_ranks(m, "model_id", ranks) if ranks else {}
+    cuts = sorted({bounds[r] for r in ranks} - {None})
+    model_id = F.col("model_id")
+    ranges = [
+        m.where((F.lit(True) if lo is None else model_id > lo) & (F.lit(True) if hi is None else model_id <= hi))
+        for lo, hi in zip([None, *cuts], [*cuts, None])
+    ]
+    if cuts:
+        ranges.append(m.where(model_id.isNull()))
     parts = [
         rows.join(F.broadcast(part), how="cross").select(
             "model_id", "row_id", F.col("trip_duration").cast("double").alias("label"),

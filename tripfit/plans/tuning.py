@@ -27,11 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripfit.functions.features import is_finite
 from tripfit.functions.hashing import DEFAULT_SEED, DEFAULT_TRAIN_FRACTION
 from tripfit.operators import descent as D
 from tripfit.operators import examples as X
 from tripfit.operators import scoring as S
-from tripfit.operators.grids import valid_configs
+from tripfit.operators.grids import parameter_grid, valid_configs
 from tripfit.sources import tables
 
 DEFAULT_GRID = "default"
@@ -207,10 +208,15 @@ class TuningRun:
                                                              p.alias("prediction"))
 
 
-def default_run(spark: SparkSession, base_dir: str, grid: str = DEFAULT_GRID, **kw) -> TuningRun:
-    """A tuning run over the usable taxi trips with the configurations of ``grid``."""
+def default_run(spark: SparkSession, base_dir: str, grid: str = DEFAULT_GRID,
+                grids_dir: str | None = None, **kw) -> TuningRun:
+    """A tuning run over the usable taxi trips with the configurations of ``grid``.
+
+    The grid is looked up in the tuning_grids table of ``grids_dir``, by
+    default that of ``base_dir``.
+    """
     trips = tables.load(spark, base_dir, tables.TRIPS)
-    configs, _ = valid_configs(tables.load(spark, base_dir, tables.GRIDS), grid)
+    configs, _ = valid_configs(tables.load(spark, grids_dir or base_dir, tables.GRIDS), grid)
     return TuningRun(spark, X.trip_examples(trips), configs, **kw)
 
 
@@ -377,8 +383,8 @@ def run_holdout_report(
 
 
 # ---- registered jobs (spark, base_dir) -> DataFrame -----------------------
-def _with_run(spark, base_dir, build, grid=DEFAULT_GRID):
-    run = default_run(spark, base_dir, grid)
+def _with_run(spark, base_dir, build, grid=DEFAULT_GRID, grids_dir=None):
+    run = default_run(spark, base_dir, grid, grids_dir)
     try:
         return build(run)
     finally:
@@ -390,9 +396,27 @@ def cv_models(spark: SparkSession, base_dir: str, grid: str = DEFAULT_GRID) -> D
     return _with_run(spark, base_dir, cv_models_frame, grid)
 
 
-def grid_search(spark: SparkSession, base_dir: str, grid: str = DEFAULT_GRID) -> DataFrame:
+def grid_search(spark: SparkSession, base_dir: str, grid: str = DEFAULT_GRID,
+                grids_dir: str | None = None) -> DataFrame:
     """Per configuration, the fold-averaged rmse, mse and mae and whether all are finite."""
-    return _with_run(spark, base_dir, grid_search_frame, grid)
+    return _with_run(spark, base_dir, grid_search_frame, grid, grids_dir)
+
+
+def fold_metric_spread(spark: SparkSession, base_dir: str, grid: str = DEFAULT_GRID) -> DataFrame:
+    """Per configuration, how much its rmse varies between the folds.
+
+    A winner with a small spread is stable; one with a large spread may be
+    lucky.  A configuration with a fold that isn't finite has no figures.
+    """
+    folds = cv_models(spark, base_dir, grid)
+    rmse = F.col("rmse")
+    per_config = folds.groupBy("config_no").agg(
+        F.avg(rmse).alias("mean"), F.min(rmse).alias("least"), F.max(rmse).alias("most"),
+        F.stddev_samp(rmse).alias("deviation"), F.every(F.coalesce(is_finite(rmse), F.lit(False))).alias("finite"),
+    )
+    names = {"rmse": "mean", "min_rmse": "least", "max_rmse": "most", "stddev_rmse": "deviation"}
+    return per_config.select("config_no", *[F.when(F.col("finite"), F.col(v)).alias(k) for k, v in names.items()],
+                             "finite")
 
 
 def best_params(spark: SparkSession, base_dir: str, grid: str = DEFAULT_GRID) -> DataFrame:
@@ -444,6 +468,29 @@ def cv_report(spark: SparkSession, base_dir: str, grid: str = DEFAULT_GRID,
     return df
 
 
+def build_tuning_grid(
+    spark: SparkSession,
+    base_dir: str,
+    grid_name: str = "new",
+    steps: Sequence[float] = (0.08, 0.09, 0.1, 0.11),
+    batch_fractions: Sequence[float] = (0.1,),
+    reg_types: Sequence[str | None] = ("l1", "l2"),
+    reg_params: Sequence[float] = (0.001, 0.101, 0.201, 0.301, 0.401),
+    grids_dir: str | None = None,
+) -> DataFrame:
+    """Save a grid of all combinations of the given values beside the saved grids.
+
+    The table goes to ``grids_dir``, by default a new folder below the
+    shared one; :func:`grid_search` finds the grid there by its name.
+    Saved configurations of the same name are replaced, all others kept.
+    """
+    new = parameter_grid(spark, grid_name, steps, batch_fractions, reg_types, reg_params)
+    saved = tables.load(spark, base_dir, tables.GRIDS).where(~F.col("grid_name").eqNullSafe(grid_name))
+    path = tables.table_path(grids_dir or tables.fresh_dir(spark, "grids"), tables.GRIDS)
+    saved.select([F.col(f.name).cast(f.dataType) for f in new.schema]).unionByName(new).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def grid_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every configuration of every grid with valid, reason and duplicate_of."""
     from tripfit.operators.grids import validate_grid

@@ -8,7 +8,7 @@ expressions, so a line is never handled by Python code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripfit.functions.features import is_finite
@@ -131,3 +131,27 @@ def number_lines(data: DataFrame, block: int = NUMBERING_BLOCK) -> DataFrame:
         .withColumn("row_id", (F.col("_off") + F.row_number().over(within)).cast("long"))
         .drop("_blk", "_off")
     )
+
+
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all files at ``path``: file_name, line_no from 1, and line.
+
+    Only a line feed ends a line, so carriage returns stay.  Large files are
+    read in byte ranges side by side: one pass counts the lines of each
+    range, and a line's number is its place in its range plus the lines of
+    the ranges before it.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("range"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"),
+    )
+    earlier = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        lines.groupBy("file", "range").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+        .withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+        .drop("lines")
+    )
+    name = F.url_decode(F.replace(F.element_at(F.split("file", "/"), -1), F.lit("+"), F.lit("%2B")))
+    return lines.join(ranges, ["file", "range"]).select(
+        name.alias("file_name"), (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), "line"
+    )

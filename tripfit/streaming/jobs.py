@@ -48,11 +48,9 @@ def _checked_data_lines(lines: DataFrame) -> DataFrame:
 def start_trip_ingest(lines: DataFrame, out_dir: str) -> StreamingQuery:
     """Streams raw lines into ``out_dir``/trips and ``out_dir``/rejects.
 
-    A physical line is identified by (file_name, line_no); a copy of a
-    line already seen, in this batch or an earlier one, is dropped by a
-    keyed de-duplication whose state is checkpointed with the batch.
+    Each physical line arrives once. A batch that a restart repeats replaces
+    its own earlier output, so no state is kept for lines already seen.
     """
-    once = lines.dropDuplicates(["file_name", "line_no"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         checked = _checked_data_lines(batch).persist()
@@ -61,7 +59,7 @@ def start_trip_ingest(lines: DataFrame, out_dir: str) -> StreamingQuery:
         R.write_batch(rejects, batch_id, f"{out_dir}/rejects")
         checked.unpersist()
 
-    return R.run_to_end(once.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
+    return R.run_to_end(lines.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
 
 
 def ingested_trips(spark: SparkSession, out_dir: str) -> DataFrame:

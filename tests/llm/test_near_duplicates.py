@@ -139,3 +139,14 @@ def test_lines_removed_are_those_that_comparing_all_lines_finds(spark, documents
     got = without_repeated_lines(spark, documents(rows + rows[:1])).dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
     found = [line for row in got for line in row.text.split("\n") if line]
     assert found == [" ".join(f"{x}." for x in line) for line in kept]
+
+
+def test_lines_one_word_apart_go_and_lines_with_a_new_sentence_stay(spark, documents):
+    # Lines made up for the test.
+    headline = "council votes to close the old harbour bridge"
+    five = "One is here. Two is there. Three went home. Four stayed. "
+    lines = [headline, headline.replace("old", "new"), headline.replace("old ", ""), "see the next page", "see the last page"]
+    lines += [five + "Five slept until noon that day.", five + "Nobody has written down who else came along later."]
+    lines += [five + "Five slept until dawn this day."]
+    got = without_repeated_lines(spark, documents(list(enumerate(lines)))).orderBy("doc_id").collect()
+    assert [r.doc_id for r in got if r.text] == [0, 3, 4, 5, 6]

@@ -1,10 +1,11 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or with one sentence changed.
-
-The near repeats are found by their deletion neighbourhoods. A line is a sequence of sentences; all
-variants with one sentence deleted are hashed, and two lines with an equal variant are one edit
-apart: one sentence replaced (same place deleted in both) or one inserted (deleted in one only).
-Only the earliest line of each variant is needed, so no pairs are listed, however common a line is.
-Only lines that share half of their sentences with another line get variants; no others can match.
+"""Removing lines that repeat an earlier line of the corpus, exactly or but for a small change.
+
+The near repeats are found by their deletion neighbourhoods. A line is taken as a sequence of words,
+and again as one of sentences. All variants with one unit deleted are hashed, and two lines with an
+equal variant are one edit apart: one unit replaced (same place deleted in both) or one inserted
+(deleted in one only). Each line is then compared in words with the earliest line of each variant, as
+a sentence may hold any amount of text. No pairs are listed, however common a line is.
+Only lines that share half of their units with another line get variants; no others can match.
 """
 
 from __future__ import annotations
@@ -15,96 +16,140 @@ from pyspark.sql import functions as F
 from tripfit.llm.stages import settled
 from tripfit.sources.tables import load
 
-#: With fewer sentences, one changed sentence is too much of a line to call it a repeat.
+#: With fewer words or sentences, one changed is too much of a line to call it a repeat.
+LEAST_WORDS = 5
 LEAST_SENTENCES = 5
+#: A line with one changed sentence repeats another if no more words differ.
+MOST_WORDS = 4
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _sentences(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(line), _SPACE, " ")), r"(?<=[.!?;]) ")
+def _normal(line: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(line), _SPACE, " "))
+
+
+def _words(line: str) -> Column:
+    return F.split(line, " ")
+
+
+def _sentences(line: str) -> Column:
+    return F.split(line, r"(?<=[.!?;]) ")
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """at (doc_id and place) and line, as in the text, of every line."""
+    lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    return lines.select(F.struct("doc_id", "place").alias("at"), "line")
 
 
-def _half_keys(least_sentences: int) -> Column:
-    """Hashes of a line's first and last sentences, a little under half each; null for short lines.
+def _half_keys(units: str, least: int) -> Column:
+    """Hashes of a line's first and last units, a little under half each; none for short lines.
 
     One edit leaves one half as it is, so lines one edit apart have such a hash in common. Lengths
     may differ by one, so each line has the halves of its own length and of the next smaller one.
     """
-    count, keys = F.size("sentences"), []
+    count, keys = F.size(units), []
     for fewer in (1, 2):
         half = F.greatest(F.floor((count - fewer) / 2).cast("int"), F.lit(0))
-        keys.append(F.xxhash64(F.lit("first"), half, F.slice("sentences", F.lit(1), half)))
-        keys.append(F.xxhash64(F.lit("last"), half, F.slice("sentences", count - half + 1, half)))
-    return F.when(count >= least_sentences, F.array_distinct(F.array(*keys)))
+        keys.append(F.xxhash64(F.lit(f"first {units}"), half, F.slice(units, F.lit(1), half)))
+        keys.append(F.xxhash64(F.lit(f"last {units}"), half, F.slice(units, count - half + 1, half)))
+    return F.when(count >= least, F.array_distinct(F.array(*keys))).otherwise(F.array().cast("array<long>"))
 
 
 def _with_equal_halves(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """line_id and at of the first of each line that shares a half with a different line."""
-    firsts = firsts.select("line_id", "at")
-    halves = lines.select("line_id", "at", F.explode("halves").alias("half")).join(firsts, ["line_id", "at"], "left_semi")
-    shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1")
-    return halves.join(shared, "half", "left_semi").select("line_id", "at").distinct()
+    own = lines.where(F.size("halves") > 0).join(firsts, ["line_id", "at"], "left_semi")
+    halves = own.select("line_id", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a < b")
+    return firsts.join(halves.join(shared, "half", "left_semi").select("line_id").distinct(), "line_id")
 
 
-def _placed(sentences: str, shift: int) -> Column:
-    """One hash of a list of sentences, each taken with its place moved down by `shift`."""
-    hashes = F.transform(sentences, lambda x, i: F.xxhash64(x, i - shift))
+def _placed(units: str, shift: int) -> Column:
+    """One hash of a list of units, each taken with its place moved down by `shift`."""
+    hashes = F.transform(units, lambda x, i: F.xxhash64(x, i - shift))
     return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x))
 
 
 def _deletions(lines: DataFrame) -> DataFrame:
-    """For each sentence of each line, the hash (as by _placed) of the line without it.
+    """For each unit of each line, the hash (as by _placed) of the line without it.
 
-    Sentences after the deleted one move down by one place. A running XOR gives all hashes of a line
-    in one pass over it, however long it is.
+    Units after the deleted one move down by one place. A running XOR gives all hashes of a line in
+    one pass over it, however long it is.
     """
-    rows = lines.select("line_id", "at", _placed("sentences", 1).alias("moved"), F.posexplode("sentences").alias("deleted", "sentence"))
-    stays, moves = F.xxhash64("sentence", "deleted"), F.xxhash64("sentence", F.col("deleted") - 1)
+    rows = lines.select("line_id", "at", _placed("units", 1).alias("moved"), F.posexplode("units").alias("deleted", "unit"))
+    stays, moves = F.xxhash64("unit", "deleted"), F.xxhash64("unit", F.col("deleted") - 1)
     before = Window.partitionBy("line_id").orderBy("deleted").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = F.bit_xor(stays.bitwiseXOR(moves)).over(before)
     return rows.select("line_id", "at", "deleted", running.bitwiseXOR(stays).bitwiseXOR(F.col("moved")).alias("variant"))
 
 
-def repeated_lines(spark: SparkSession, docs: DataFrame, least_sentences: int = LEAST_SENTENCES) -> DataFrame:
-    """doc_id and removed, the places (from 0) of the lines to remove, for documents with such lines.
+def _one_edit_apart(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """line_id and earlier_id: for each variant of each line, the earliest line that it matches.
 
-    A line goes if an earlier one, by doc_id and place, is equal but for case and white space, or is
-    one sentence away from it, both having `least_sentences` or more. Lines without words stay.
+    `lines` holds different lines as line_id, at and units.
     """
-    lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-    hashed = F.transform(_sentences(F.col("line")), lambda x: F.xxhash64(x))
-    lines = lines.select(F.struct("doc_id", "place").alias("at"), hashed.alias("sentences"))
-    lines = settled(spark, lines.select("at", F.xxhash64("sentences").alias("line_id"), "sentences", _half_keys(least_sentences).alias("halves")))
-    firsts = settled(spark, lines.groupBy("line_id").agg(F.min("at").alias("at")))
-
-    long = _with_equal_halves(lines.where("halves IS NOT NULL"), firsts)
-    long = long.join(lines.select("line_id", "at", "sentences"), ["line_id", "at"]).dropDuplicates(["line_id"])
-    long = settled(spark, long)
-    without = settled(spark, _deletions(long))
-    long = long.select("line_id", "at", _placed("sentences", 0).alias("variant"), F.lit(True).alias("whole"))
+    without = settled(spark, _deletions(lines))
+    whole = lines.select("line_id", "at", _placed("units", 0).alias("variant"), F.lit(True).alias("whole"))
     replaced = without.select("line_id", "at", F.xxhash64("variant", "deleted").alias("variant"), F.lit(True).alias("whole"))
     shorter = without.select("line_id", "at", "variant", F.lit(False).alias("whole"))
-    variants = replaced.union(shorter).union(long)
-    # A line with a sentence deleted matches only whole lines; replaced sentences match each other.
+    variants = replaced.union(shorter).union(whole)
+    # A line with a unit deleted matches only whole lines; replaced units match each other.
+    line = F.struct("at", "line_id")
     earliest = variants.groupBy("variant").agg(
-        F.min("at").alias("any"), F.min(F.when(F.col("whole"), F.col("at"))).alias("of_whole"), F.count("*").alias("lines")
+        F.min(line).alias("any"), F.min(F.when(F.col("whole"), line)).alias("of_whole"), F.count("*").alias("lines")
     ).where("lines > 1")
     earlier = F.when(F.col("whole"), F.col("any")).otherwise(F.col("of_whole"))
-    near = variants.join(earliest, "variant").where(earlier < F.col("at")).select("line_id").distinct()
+    matches = variants.join(earliest, "variant").withColumn("earlier", earlier).where("earlier.at < at")
+    return matches.select("line_id", F.col("earlier.line_id").alias("earlier_id")).distinct()
+
+
+def _word_signs(words: str) -> Column:
+    """The words as a string with one character for each, out of 2**20, so that edits of it are edits of words."""
+    signs = F.transform(words, lambda x: F.lpad(F.hex(F.pmod(F.xxhash64(x), F.lit(1 << 20)) + (1 << 16)), 8, "0"))
+    return F.decode(F.unhex(F.array_join(signs, "")), "UTF-32")
+
+
+def repeated_lines(
+    spark: SparkSession, docs: DataFrame, least_sentences: int = LEAST_SENTENCES, least_words: int = LEAST_WORDS
+) -> DataFrame:
+    """doc_id and removed, the places (from 0) of the lines to remove, for documents with such lines.
+
+    A line goes if an earlier one, by doc_id and place, is equal but for case and white space, or is
+    one word away from it, both having `least_words` or more. With `least_sentences` or more in both,
+    it also goes if the earliest line that is one sentence away differs by at most MOST_WORDS words.
+    Lines without words stay.
+    """
+    lines = _lines(docs.select("doc_id", "text")).select("at", _normal(F.col("line")).alias("line")).where("line != ''")
+    lines = lines.select("at", F.xxhash64("line").alias("line_id"), _words("line").alias("words"), _sentences("line").alias("sentences"))
+    halves = F.concat(_half_keys("words", least_words), _half_keys("sentences", least_sentences))
+    lines = settled(spark, lines.select("at", "line_id", halves.alias("halves")))
+    firsts = settled(spark, lines.groupBy("line_id").agg(F.min("at").alias("at")))
+
+    long = _lines(docs.select("doc_id", "text")).join(_with_equal_halves(lines, firsts), "at")
+    long = long.withColumn("line", _normal(F.col("line"))).where(F.xxhash64("line") == F.col("line_id")).dropDuplicates(["line_id"])
+    long = settled(spark, long.select("line_id", "at", _words("line").alias("words"), _sentences("line").alias("sentences")))
+    pairs = [
+        _one_edit_apart(spark, long.where(F.size(units) >= least).select("line_id", "at", F.col(units).alias("units")))
+        for units, least in (("words", least_words), ("sentences", least_sentences))
+    ]
+    signs = long.select("line_id", _word_signs("words").alias("signs"))
+    compared = pairs[0].union(pairs[1]).distinct().join(signs, "line_id").join(signs.toDF("earlier_id", "earlier_signs"), "earlier_id")
+    near = compared.where(F.levenshtein("signs", "earlier_signs", MOST_WORDS) >= 0).select("line_id").distinct()
 
     decided = firsts.select("line_id", F.col("at").alias("first")).join(near.withColumn("near", F.lit(True)), "line_id", "left")
     gone = lines.select("line_id", "at").join(decided, "line_id").where("near OR at > first")
     return gone.groupBy("at.doc_id").agg(F.collect_set("at.place").alias("removed"))
 
 
-def without_repeated_lines(spark: SparkSession, docs: DataFrame, least_sentences: int = LEAST_SENTENCES) -> DataFrame:
+def without_repeated_lines(
+    spark: SparkSession, docs: DataFrame, least_sentences: int = LEAST_SENTENCES, least_words: int = LEAST_WORDS
+) -> DataFrame:
     """`docs` with the repeated lines taken out of text, and a last column n_removed.
 
     Rows stay, with an empty text if all lines go; a null text or doc_id changes nothing. Rows with
     the same doc_id are one document, so that a repeated row loses the same lines as the first.
     """
-    gone = repeated_lines(spark, docs, least_sentences).toDF("gone_id", "gone_places")
+    gone = repeated_lines(spark, docs, least_sentences, least_words).toDF("gone_id", "gone_places")
     joined = docs.drop("n_removed").join(gone, F.col("doc_id") == F.col("gone_id"), "left")
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone_places", i))
     text = F.when(F.col("gone_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))

@@ -21,7 +21,8 @@ LEAST_WORDS = 5
 LEAST_SENTENCES = 5
 #: A line with one changed sentence repeats another if no more words differ.
 MOST_WORDS = 4
-_SPACE = r"[\x20\x09-\x0D]+"
+#: White space other than a single space character; most lines have none, so little is replaced.
+_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
 def _normal(line: Column) -> Column:
@@ -37,9 +38,9 @@ def _sentences(line: str) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """at (doc_id and place) and line, as in the text, of every line."""
+    """at (doc_id and place) and line, as in the text, of every line with words."""
     lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return lines.select(F.struct("doc_id", "place").alias("at"), "line")
+    return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(F.struct("doc_id", "place").alias("at"), "line")
 
 
 def _half_keys(units: str, least: int) -> Column:
@@ -64,9 +65,9 @@ def _with_equal_halves(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     return firsts.join(halves.join(shared, "half", "left_semi").select("line_id").distinct(), "line_id")
 
 
-def _placed(units: str, shift: int) -> Column:
-    """One hash of a list of units, each taken with its place moved down by `shift`."""
-    hashes = F.transform(units, lambda x, i: F.xxhash64(x, i - shift))
+def _placed(units: str) -> Column:
+    """One hash of a list of units, each taken with its place."""
+    hashes = F.transform(units, lambda x, i: F.xxhash64(x, i))
     return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x))
 
 
@@ -76,11 +77,12 @@ def _deletions(lines: DataFrame) -> DataFrame:
     Units after the deleted one move down by one place. A running XOR gives all hashes of a line in
     one pass over it, however long it is.
     """
-    rows = lines.select("line_id", "at", _placed("units", 1).alias("moved"), F.posexplode("units").alias("deleted", "unit"))
+    rows = lines.select("line_id", "at", F.posexplode("units").alias("deleted", "unit"))
     stays, moves = F.xxhash64("unit", "deleted"), F.xxhash64("unit", F.col("deleted") - 1)
-    before = Window.partitionBy("line_id").orderBy("deleted").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.bit_xor(stays.bitwiseXOR(moves)).over(before)
-    return rows.select("line_id", "at", "deleted", running.bitwiseXOR(stays).bitwiseXOR(F.col("moved")).alias("variant"))
+    line = Window.partitionBy("line_id")
+    before = line.orderBy("deleted").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running, moved = F.bit_xor(stays.bitwiseXOR(moves)).over(before), F.bit_xor(moves).over(line)
+    return rows.select("line_id", "at", "deleted", running.bitwiseXOR(stays).bitwiseXOR(moved).alias("variant"))
 
 
 def _one_edit_apart(spark: SparkSession, lines: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def _one_edit_apart(spark: SparkSession, lines: DataFrame) -> DataFrame:
     `lines` holds different lines as line_id, at and units.
     """
     without = settled(spark, _deletions(lines))
-    whole = lines.select("line_id", "at", _placed("units", 0).alias("variant"), F.lit(True).alias("whole"))
+    whole = lines.select("line_id", "at", _placed("units").alias("variant"), F.lit(True).alias("whole"))
     replaced = without.select("line_id", "at", F.xxhash64("variant", "deleted").alias("variant"), F.lit(True).alias("whole"))
     shorter = without.select("line_id", "at", "variant", F.lit(False).alias("whole"))
     variants = replaced.union(shorter).union(whole)
@@ -119,14 +121,16 @@ def repeated_lines(
     it also goes if the earliest line that is one sentence away differs by at most MOST_WORDS words.
     Lines without words stay.
     """
-    lines = _lines(docs.select("doc_id", "text")).select("at", _normal(F.col("line")).alias("line")).where("line != ''")
+    lines = _lines(docs.select("doc_id", "text")).select("at", _normal(F.col("line")).alias("line"))
     lines = lines.select("at", F.xxhash64("line").alias("line_id"), _words("line").alias("words"), _sentences("line").alias("sentences"))
     halves = F.concat(_half_keys("words", least_words), _half_keys("sentences", least_sentences))
     lines = settled(spark, lines.select("at", "line_id", halves.alias("halves")))
     firsts = settled(spark, lines.groupBy("line_id").agg(F.min("at").alias("at")))
 
-    long = _lines(docs.select("doc_id", "text")).join(_with_equal_halves(lines, firsts), "at")
-    long = long.withColumn("line", _normal(F.col("line"))).where(F.xxhash64("line") == F.col("line_id")).dropDuplicates(["line_id"])
+    long = _lines(docs.select("doc_id", "text")).join(settled(spark, _with_equal_halves(lines, firsts)), "at")
+    # As a difference, this is no join key, which would be worked out for every line of the corpus.
+    same = F.xxhash64("line").bitwiseXOR(F.col("line_id")) == 0
+    long = long.withColumn("line", _normal(F.col("line"))).where(same).dropDuplicates(["line_id"])
     long = settled(spark, long.select("line_id", "at", _words("line").alias("words"), _sentences("line").alias("sentences")))
     pairs = [
         _one_edit_apart(spark, long.where(F.size(units) >= least).select("line_id", "at", F.col(units).alias("units")))

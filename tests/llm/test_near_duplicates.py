@@ -150,3 +150,15 @@ def test_lines_one_word_apart_go_and_lines_with_a_new_sentence_stay(spark, docum
     lines += [five + "Five slept until dawn this day."]
     got = without_repeated_lines(spark, documents(list(enumerate(lines)))).orderBy("doc_id").collect()
     assert [r.doc_id for r in got if r.text] == [0, 3, 4, 5, 6]
+
+
+def test_vectors_just_above_the_limit_meet_among_hundreds_of_cells(spark):
+    rng = np.random.default_rng(8)
+    base, other = rng.normal(size=(2, 1000, 64))
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    other -= (other * base).sum(axis=1)[:, None] * base
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    pairs = np.concatenate([base, 0.935 * base + np.sqrt(1 - 0.935**2) * other])
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(pairs)], "vec_id long, embedding array<double>, label int")
+    got = near_vectors(spark, frame, cell_rows=10).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (1, i % 1000) for i in range(2000)}

@@ -1,8 +1,8 @@
 """Near-duplicate embeddings: spherical k-means cells, blocked cosine products within each cell.
 
-Vectors that point almost the same way are almost as near to the same cell centres. Every vector
-joins its few nearest cells, so that a pair on the border between two cells still meets in one, and
-only vectors of one cell are compared. Equal vectors are compared once, with their number as weight.
+The home of a vector is its nearest cell. Every vector also joins each cell that can be the home of a
+vector similar to it, so that all similar pairs meet in both homes, and only vectors of one cell are
+compared. Equal vectors are compared once, with their number as weight.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from tripfit.sources.tables import load
 #: The cells are fitted on so many vectors at most, drawn by hash; all vectors are then assigned.
 SAMPLE_ROWS = 20_000
 CELL_ROWS = 2000
-NEAREST_CELLS = 3
 _BLOCK = 1024
+_ROUNDING = 1e-6
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:
@@ -51,36 +51,50 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _assigned(rows: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame:
+def reached_cells(unit: np.ndarray, centres: np.ndarray, gaps: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's home, and for each cell whether it can be the home of a similar vector.
+
+    The border between two homes is the plane halfway between their centres, `gaps` apart. A vector
+    at most an angle t away lies beyond it only if this one is within sin(t) of the plane.
+    """
+    near = unit @ centres.T
+    homes = near.argmax(axis=1)
+    reach = np.sqrt(1 - min(least_cosine, 1.0) ** 2) if least_cosine > 0 else np.inf
+    beyond = near[np.arange(len(unit)), homes][:, None] - near
+    reached = beyond <= (gaps[homes] + _ROUNDING) * reach + _ROUNDING
+    return homes, reached
+
+
+def _assigned(rows: DataFrame, centres: dict[int, np.ndarray], least_cosine: float) -> DataFrame:
+    """The rows with their home and the cells that they join."""
+
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in parts:
+        gaps = {size: np.sqrt(np.maximum(2 - 2 * (x @ x.T), 0)) for size, x in centres.items()}
+        for whole in (part.slice(i, _BLOCK) for part in parts for i in range(0, part.num_rows, _BLOCK)):
             for size in np.unique(whole.column(2)):
                 part = whole.filter(pa.array(whole.column(2).to_numpy() == size))
-                near = -(directions(_matrix(part.column(3))) @ centres[int(size)].T)
-                cells = np.sort(np.argsort(near, axis=1, kind="stable")[:, :NEAREST_CELLS], axis=1).astype(np.int32)
-                offsets = pa.array(np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1])
-                found = pa.ListArray.from_arrays(offsets, pa.array(cells.ravel()))
-                yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, "cells"])
+                homes, reached = reached_cells(directions(_matrix(part.column(3))), centres[int(size)], gaps[int(size)], least_cosine)
+                offsets = np.concatenate(([0], np.cumsum(reached.sum(axis=1)))).astype(np.int32)
+                found = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.nonzero(reached)[1].astype(np.int32)))
+                columns = [*part.columns, pa.array(homes.astype(np.int32)), found]
+                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "home", "cells"])
 
-    return rows.mapInArrow(batches, T.StructType([*rows.schema.fields, T.StructField("cells", T.ArrayType(T.IntegerType()))]))
+    added = [T.StructField("home", T.IntegerType()), T.StructField("cells", T.ArrayType(T.IntegerType()))]
+    return rows.mapInArrow(batches, T.StructType([*rows.schema.fields, *added]))
 
 
 def _compared(least_cosine: float):
     def compare(group: pa.Table) -> pa.Table:
         unit, ids, copies = directions(_matrix(group["embedding"])), group["vec_id"].to_numpy(), group["copies"].to_numpy()
-        cells, cell = _matrix(group["cells"]), group["cell"][0].as_py()
+        homes, cell = group["home"].to_numpy(), group["cell"][0].as_py()
         block, i, j = group["block"].to_numpy(), group["i"][0].as_py(), group["j"][0].as_py()
         left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
         a, b = np.nonzero(unit[left] @ unit[right].T >= least_cosine)
         a, b = left[a], right[b]
         if i == j:
             a, b = a[a < b], b[a < b]
-        # A pair may share several cells; it counts in the first.
-        first = np.full(len(a), np.iinfo(np.int32).max)
-        for k in range(cells.shape[1]):
-            shared = (cells[b] == cells[a, k][:, None]).any(axis=1)
-            first = np.where(shared, np.minimum(first, cells[a, k]), first)
-        counted = first == cell
+        # A pair meets in both homes, and maybe in other cells; it counts in the first home.
+        counted = np.minimum(homes[a], homes[b]) == cell
         a, b = a[counted], b[counted]
         links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
         least = local_components(len(ids), a, b)
@@ -96,8 +110,8 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, least_cosine: float =
     Vectors link if they have the same label and dimension and a cosine of `least_cosine` or more.
     n_links counts a row's direct links, component_id is the smallest vec_id that links lead to, and
     that row is kept. Rows without a label, or whose vector is null, empty, zero or holds a null or
-    non-finite component, are kept on their own. Repeated rows link with each other. No link is
-    returned below the limit; a pair is missed only if the vectors share none of their nearest cells.
+    non-finite component, are kept on their own. Repeated rows link with each other. All links are
+    found, and none below the limit.
     """
     rows = vectors.select("vec_id", "embedding", "label")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -112,7 +126,7 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, least_cosine: float =
         sample = own.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()["embedding"]
         cells = min(-(-number // cell_rows), -(-len(sample) // 8))
         centres[size] = fit_cells(directions(_matrix(sample)), cells)
-    assigned = _assigned(distinct, centres).withColumn("cell", F.explode("cells"))
+    assigned = _assigned(distinct, centres, least_cosine).withColumn("cell", F.explode("cells")).drop("cells")
     assigned = settled(spark, assigned)
 
     keys = ["label", "size", "cell"]

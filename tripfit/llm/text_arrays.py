@@ -38,10 +38,18 @@ def eight_bytes(padded: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: np.ndarray, lower: bool = False) -> np.ndarray:
     """One hash for each word, in order; lower takes A to Z as a to z."""
+    return placed_words(text, lower)[0]
+
+
+def placed_words(text: np.ndarray, lower: bool = False, inside: np.ndarray = INSIDE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, first byte and length of each word, in order.
+
+    `inside` says of each byte whether it belongs to a word; a space never does.
+    """
     padded = np.full(len(text) + 9, 0x20, dtype=np.uint8)
     padded[1 : len(text) + 1] = _LOWER.take(text) if lower else text
-    inside = INSIDE.take(padded)
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    within = inside.take(padded)
+    edges = np.flatnonzero(within[1:] != within[:-1]) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     values = eight_bytes(padded)
     hashes = values[starts] & _FIRST_BYTES.take(lengths, mode="clip")
@@ -56,7 +64,7 @@ def word_hashes(text: np.ndarray, lower: bool = False) -> np.ndarray:
         rest = rest[left > 8]
     for i in rest:
         hashes[i] = xxhash.xxh3_64_intdigest(padded[starts[i] : starts[i] + lengths[i]].tobytes())
-    return hashes
+    return hashes, starts - 1, lengths
 
 
 def ngram_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 
 from tripfit.functions import features as feat
 from tripfit.sources import tables
+from tripfit.sources.keyed_table import KeyedTable
 
 TRIP_COLUMNS = [f.name for f in tables.TRIP_SCHEMA.fields]
 # Columns that make up a trip's content: everything but the arrival bookkeeping.
 CONTENT_COLUMNS = [c for c in TRIP_COLUMNS if c not in ("row_id", "received_at")]
 
 
+def trips_table(spark: SparkSession, path: str, newest: bool = True) -> KeyedTable:
+    """The stored trips table at ``path``: one version per trip id, the last received or the first."""
+    return KeyedTable(spark, path, tables.TRIP_SCHEMA, "id", ["received_at", "row_id"], newest)
+
+
 def _trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.load(spark, base_dir, tables.TRIPS)
 
@@ -50,20 +56,15 @@ FROM taxi_trips
 """
 
 
-def latest_versions(trips: DataFrame) -> DataFrame:
-    """One row per id: the greatest (received_at, row_id), all columns unchanged.
+def latest_trips(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the received trips into the trips table, which holds the latest version of each id.
 
-    ``max`` of a struct compares field by field, so one aggregation picks
-    the newest version with partial aggregation on the map side.
+    The table lies in ``table_dir``, by default a new folder below the shared one.  The version with
+    the greatest received_at stays, ties go to the greatest row_id.
     """
-    order = ["received_at", "row_id"] + [c for c in TRIP_COLUMNS if c not in ("received_at", "row_id", "id")]
-    best = trips.groupBy("id").agg(F.max(F.struct(*order)).alias("v"))
-    return best.select("id", *[F.col(f"v.{c}").alias(c) for c in TRIP_COLUMNS if c != "id"])
-
-
-def latest_trips(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The latest received version of each trip id."""
-    return latest_versions(_trips(spark, base_dir))
+    table = trips_table(spark, table_dir or tables.fresh_dir(spark, "latest-trips"))
+    table.merge(_trips(spark, base_dir))
+    return table.rows().select("id", *[c for c in TRIP_COLUMNS if c != "id"])
 
 
 LATEST_TRIPS_SQL = f"""

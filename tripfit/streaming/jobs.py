@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripfit.plans import csv_jobs, models
+from tripfit.plans.quality import trips_table
 from tripfit.sources import csv_lines as C
 from tripfit.sources import tables
 from tripfit.streaming import runner as R
@@ -90,43 +91,23 @@ FROM v WHERE reason IS NULL"""
 # ---------------------------------------------------------------------------
 # One row per trip id: first received version (dedup) or latest (upsert).
 
-def _version_order() -> list[str]:
-    # Struct comparison is field by field: arrival time, then row id, decide.
-    return ["received_at", "row_id"] + [c for c in TRIP_COLUMNS if c not in ("received_at", "row_id", "id")]
-
-
-def keyed_versions(trips: DataFrame, newest: bool) -> DataFrame:
-    """Per id, the greatest (newest) or least (first) (received_at, row_id) version.
-
-    Runs as a streaming aggregation: the state store keeps one version per
-    id and each batch emits the ids it touched with their current best
-    version.  The choice depends only on the rows, never on the order in
-    which they arrive, and an id holding many rows is reduced map-side
-    before the shuffle.
-    """
-    v = F.struct(*_version_order())
-    best = trips.groupBy("id").agg((F.max(v) if newest else F.min(v)).alias("_v"))
-    return best.select(*[F.col("id") if c == "id" else F.col(f"_v.{c}").alias(c) for c in TRIP_COLUMNS])
-
-
 def start_keyed_trips(trips: DataFrame, out_dir: str, newest: bool) -> StreamingQuery:
-    """Maintains the per-id trips table of :func:`keyed_versions` as a change log in ``out_dir``."""
-    best = keyed_versions(trips, newest)
-    writer = best.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: R.write_batch(batch, batch_id, f"{out_dir}/changes"))
-    return R.run_to_end(writer, f"{out_dir}/checkpoint")
+    """Merges each batch of trips into the table at ``out_dir``/trips.
 
+    The table itself is the state: the stream keeps none, and a batch that a restart repeats changes
+    nothing.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        trips_table(batch.sparkSession, f"{out_dir}/trips", newest).merge(batch)
 
-def keyed_trips_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current trips table of a keyed-trips job: the newest change per id."""
-    return R.current_rows(spark, f"{out_dir}/changes", tables.TRIP_SCHEMA, ["id"])
+    return R.run_to_end(trips.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
 
 
 def _keyed_trips(spark, base_dir, newest, label, state_dir, max_files_per_trigger) -> DataFrame:
     out = R.job_dir(spark, label, state_dir)
     trips = R.table_stream(spark, base_dir, tables.TRIPS, tables.TRIP_SCHEMA, max_files_per_trigger)
     start_keyed_trips(trips, out, newest)
-    return keyed_trips_table(spark, out)
+    return trips_table(spark, f"{out}/trips", newest).rows()
 
 
 def streaming_dedup(spark: SparkSession, base_dir: str, state_dir: str | None = None,

@@ -6,7 +6,9 @@ the first attempt wrote instead of adding to it:
 
 * appending jobs use Spark's file sink, whose commit log makes each batch
   visible exactly once;
-* jobs that keep one current row per key emit changed keys in update
+* the trips tables merge each batch by id (:mod:`tripfit.sources.keyed_table`),
+  which gives the same table when a batch comes again;
+* jobs that keep running totals per key emit changed keys in update
   mode and store them as a change log, one folder per batch id written
   with overwrite, so a replay replaces its own folder.  The current table
   is the newest change of each key.

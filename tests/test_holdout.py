@@ -81,17 +81,6 @@ def test_min_cv_loss_and_running_mae_follow_the_grid(spark, sf_small):
         assert running[r["config_no"]] == pytest.approx(total / i, rel=1e-12)
 
 
-def test_learning_curve_cuts_exact_prefixes(spark, sf_small):
-    usable = sorted(r[0] for r in _split_rows(spark, sf_small))
-    curve = {r["size"]: r for r in holdout.learning_curve(spark, sf_small).collect()}
-    assert None in curve and curve[None]["n_rows"] == len(usable)
-    for size, r in curve.items():
-        if size is not None:
-            assert r["n_rows"] == min(size, len(usable))
-    full = tuning.holdout_report(spark, sf_small).collect()[0]
-    assert curve[None]["rmse"] == pytest.approx(full["rmse"], rel=1e-9)
-
-
 def test_distance_bands_cover_every_holdout_row(spark, odd_dir):
     from tripfit.plans import features
 

@@ -18,7 +18,7 @@ cross-validation fold at once, before any model exists:
 The result is a table of ``bands x T x folds`` rows of a few numbers -
 its size depends on the grid, never on the data - which is fetched once
 and the descent recursion for all models runs on it in vectorised NumPy.
-The training sums of fold ``k`` are the total minus fold ``k``'s part.
+The training sums of fold ``k`` are those of the other folds, added up.
 
 Descent rule (per model): start at ``w = 0, b = 1``; for ``t = 1..T``
 skip the step if its batch is empty, else with ``eta = step / sqrt(t)``
@@ -156,19 +156,26 @@ def gradient_sums(
 
     ``rows`` holds the training rows with ``label``, the feature columns,
     the group column (if any) and, when a fraction is below 1, ``h1`` and
-    ``h2`` from :func:`with_batch_hashes`.
+    ``h2`` from :func:`with_batch_hashes`.  A group column of arrays puts a
+    row into each group it lists, after the batches are drawn.
     """
     features = tuple(features)
     d = len(features)
     fracs = tuple(sorted({float(f) for f in fractions}))
-    group_expr = F.col(group_col).cast("int") if group_col else F.lit(0)
+    several = bool(group_col) and isinstance(rows.schema[group_col].dataType, T.ArrayType)
+    group_expr = F.col(group_col) if several else F.col(group_col).cast("int") if group_col else F.lit(0)
+
+    def by_group(drawn: DataFrame) -> DataFrame:
+        return drawn.withColumn("g", F.explode("g")) if several else drawn
+
     sums = _sum_columns(features)
     names = [n for n, _ in sums]
     out: dict[tuple[int, int, int], np.ndarray] = {}
 
     full = [f for f in fracs if f >= 1.0]
     if full:
-        agg = rows.groupBy(group_expr.alias("g")).agg(*[e.alias(n) for n, e in sums])
+        agg = by_group(rows.select(group_expr.alias("g"), "label", *features)).groupBy("g").agg(
+            *[e.alias(n) for n, e in sums])
         for r in agg.collect():
             out[(-1, 0, r["g"])] = np.array([r[n] if r[n] is not None else 0.0 for n in names], float)
 
@@ -183,7 +190,7 @@ def gradient_sums(
         for j, th in enumerate(thresholds):
             band = F.when(F.col("u") < th, j) if band is None else band.when(F.col("u") < th, j)
         agg = (
-            steps.where(F.col("u") < thresholds[-1])
+            by_group(steps.where(F.col("u") < thresholds[-1]))
             .groupBy(band.alias("band"), "t", "g")
             .agg(*[e.alias(n) for n, e in sums])
         )
@@ -229,7 +236,8 @@ def descend(
 
     ``train`` has shape (M, T + 1, K): each model's batch sums per step.
     Returns (v, iterations) with v of shape (M, d + 1), the intercept last;
-    with ``trace`` also a list of (t, model mask, v) after each step.
+    with ``trace`` also a list of (t, model mask, v) after each step, and
+    which models met the stopping rule.
     """
     M = train.shape[0]
     G, c, n, _ = _unpack(train, d)
@@ -266,7 +274,7 @@ def descend(
             if trace:
                 history.append((t, active.copy(), v.copy()))
     if trace:
-        return v, its, history
+        return v, its, history, done
     return v, its
 
 

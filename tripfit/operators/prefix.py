@@ -14,6 +14,7 @@ rounds grows with the logarithm of the key range.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,8 @@ def key_at_ranks(df: DataFrame, key: str, ranks: Sequence[int],
         tags = []
         for i, (r, (a, b, _)) in enumerate(open_.items()):
             width = (b - a) // buckets + 1
-            bucket = F.floor((F.col("k") - F.lit(a)) / F.lit(width)).cast("long")
+            # Wider than 64 bits, since keys may lie further apart than the largest long.
+            bucket = F.call_function("div", F.col("k").cast("decimal(20,0)") - Decimal(a), F.lit(Decimal(width)))
             tags.append(F.when((F.col("k") >= a) & (F.col("k") <= b), F.struct(F.lit(i).alias("i"), bucket.alias("b"))))
         hist = (keys.select(F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("t"))
                 .groupBy("t.i", "t.b").agg(F.count(F.lit(1)).alias("c")).collect())

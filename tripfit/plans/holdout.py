@@ -1,33 +1,27 @@
-"""Inspecting the tuned model on the holdout trips, and the training-size sweep.
+"""Inspecting the tuned model on the holdout trips.
 
 Each job tunes the grid by cross-validation (see :mod:`tripfit.plans.tuning`),
 refits the winner on the training split and then scores the holdout rows
-in one more pass.  The learning curve repeats the whole job on prefixes
-of the trips, found by :func:`tripfit.operators.prefix.key_at_ranks`
-without sorting the table.
+in one more pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripfit.functions import features as feat
 from tripfit.operators import examples as X
 from tripfit.operators import scoring as S
 from tripfit.operators.grids import valid_configs
-from tripfit.operators.prefix import key_at_ranks
 from tripfit.plans import tuning
 from tripfit.sources import tables
 
 RESIDUAL_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 # Relative rank accuracy of the quantile sketch is 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-LEARNING_CURVE_SIZES = (1000, 10000, 50000, 100000, 500000, 1000000, None)
 # Lower edges, in km, of the great-circle distance bands of the error breakdown;
 # each band runs up to the next edge, the last one is open.
 DISTANCE_BAND_EDGES_KM = (0.0, 1.0, 2.0, 5.0, 10.0, 20.0)
@@ -133,70 +127,3 @@ def approx_residual_quantiles(spark: SparkSession, base_dir: str, grid: str = tu
     qarr = F.array(*[F.lit(float(q)) for q in qs])
     return agg.select(F.posexplode("vals").alias("i", "value"), "n").select(
         F.element_at(qarr, F.col("i") + 1).alias("q"), "n", "value")
-
-
-LEARNING_CURVE_SCHEMA = T.StructType([
-    T.StructField("size", T.LongType()),
-    T.StructField("n_rows", T.LongType()),
-    T.StructField("cv_rmse", T.DoubleType()),
-    T.StructField("rmse", T.DoubleType()),
-    T.StructField("mae", T.DoubleType()),
-    T.StructField("step", T.DoubleType()),
-    T.StructField("batch_fraction", T.DoubleType()),
-    T.StructField("reg_type", T.StringType()),
-    T.StructField("reg_param", T.DoubleType()),
-])
-
-
-def _cut_result(run: tuning.TuningRun) -> tuple:
-    """(cv_rmse, rmse, mae, step, batch_fraction, reg_type, reg_param), nulls when the cut cannot be tuned."""
-    if not run.parts_ok():
-        return (None,) * 7
-    try:
-        b = run.best()
-    except ValueError:
-        return (None,) * 7
-    fit = run.refit(b["config_no"])
-    m = S.regression_metrics(run.holdout_scored(fit)).collect()[0]
-    return (b["rmse"], m["rmse"], m["mae"], b["step"], b["batch_fraction"], b["reg_type"], b["reg_param"])
-
-
-def run_learning_curve(spark: SparkSession, examples: DataFrame, grids: DataFrame,
-                       grid: str = tuning.DEFAULT_GRID,
-                       sizes: Sequence[int | None] = LEARNING_CURVE_SIZES) -> DataFrame:
-    """The tune-refit-score job on each prefix of ``examples`` by row_id.
-
-    Size None means all rows.  A row keeps its split and fold in every
-    cut, since both come from its key.  Cuts that hold every row share
-    one run.
-    """
-    configs, _ = valid_configs(grids, grid)
-    ex = examples.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        total = ex.count()
-        bounds = key_at_ranks(ex, "row_id", [n for n in sizes if n is not None and n < total])
-        results: dict[int | None, tuple] = {}
-        rows = []
-        for n in sizes:
-            bound = bounds.get(n) if n is not None else None
-            n_rows = total if bound is None else n
-            if bound not in results:
-                cut = ex if bound is None else ex.where(F.col("row_id") <= bound)
-                if configs:
-                    run = tuning.TuningRun(spark, cut, configs, require_parts=False)
-                    try:
-                        results[bound] = _cut_result(run)
-                    finally:
-                        run.release()
-                else:
-                    results[bound] = (None,) * 7
-            rows.append((n, n_rows, *results[bound]))
-    finally:
-        ex.unpersist()
-    return spark.createDataFrame(rows, LEARNING_CURVE_SCHEMA)
-
-
-def learning_curve(spark: SparkSession, base_dir: str, grid: str = tuning.DEFAULT_GRID) -> DataFrame:
-    """Holdout error and winner of the tuned job on growing prefixes of the usable trips."""
-    trips = tables.load(spark, base_dir, tables.TRIPS)
-    return run_learning_curve(spark, X.trip_examples(trips), tables.load(spark, base_dir, tables.GRIDS), grid)

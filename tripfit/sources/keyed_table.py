@@ -87,8 +87,11 @@ class KeyedTable:
             touched = [r["part"] for r in keys.select(part).distinct().collect()]
             if not touched:
                 return
-            rows = self._read({p: place for p, place in old.items() if grows or p in touched}).drop("part")
-            merged = chosen_versions(rows.unionByName(new), self.key, self.order, self.newest)
+            met = {p: place for p, place in old.items() if grows or p in touched}
+            merged = new
+            if met:
+                rows = self._read(met).drop("part").unionByName(new)
+                merged = chosen_versions(rows, self.key, self.order, self.newest)
             free = {p: 1 - held[p][0] if p in held else 0 for p in touched}
             places = self.spark.createDataFrame(list(free.items()), "part int, place int")
             (merged.select("*", part).join(F.broadcast(places), "part").repartition("part")

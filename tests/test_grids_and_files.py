@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tripfit.plans import tuning
+from tripfit.plans import csv_jobs, tuning
 from tripfit.sources import csv_lines, tables
 
 
@@ -24,6 +24,35 @@ def test_built_grid_has_every_combination_and_keeps_the_others(spark, sf_small,
         tuning.build_tuning_grid(spark, sf_small, reg_types=())
 
 
+def test_grids_saved_in_turn_are_all_found(spark, sf_small, scratch):
+    for name, steps in (("007", (0.1,)), ("7", (0.2, 0.3)), ("007", (0.4,))):
+        built = tuning.build_tuning_grid(spark, sf_small, name, steps, (1.0,), (None,), (0.0,), grids_dir=scratch)
+    saved = tables.load(spark, sf_small, tables.GRIDS).select(built.columns)
+    rows = sorted(map(str, built.collect()))
+    assert rows == sorted([*map(str, saved.collect()), *map(str, built.where("grid_name IN ('007', '7')").collect())])
+    assert sorted((r.grid_name, r.step) for r in built.where("grid_name IN ('007', '7')").collect()) == [
+        ("007", 0.4), ("7", 0.2), ("7", 0.3)]
+    assert tuning.grid_search(spark, sf_small, "7", grids_dir=scratch).count() == 2
+
+
+def test_numbered_csv_is_read_back_as_examples(spark, odd_dir, scratch):
+    csv_jobs.number_trip_files(spark, odd_dir, scratch)
+    # Lines made up for the test: no number, no comma, blank, a header in the middle, a number too large.
+    trip = "id1,1,,,1,-73.5,40.5,-73.25,40.25,N,"
+    extra = [f"x,{trip}5", "alone", "", f"row_id,{csv_lines.HEADER}", f"{2**63},{trip}5", f"-7,{trip}5", f"-8,{trip}5\r", f"-9,{trip}"]
+    (Path(scratch) / "csv" / "more.txt").write_bytes("\n".join(extra).encode())
+    got = {r.row_id: r for r in csv_jobs.read_numbered_examples(spark, f"{scratch}/csv", f"{scratch}/rejects").collect()}
+    assert tuple(got.pop(-7)) == (-7, 5.0, 0.25, 0.25)
+    parsed = csv_jobs.parse_trip_csv(spark, odd_dir).collect()
+    assert set(got) == {r.row_id for r in parsed}
+    for r in parsed:
+        assert got[r.row_id].label == r.trip_duration
+        assert got[r.row_id].lat_dist == abs(r.dropoff_latitude - r.pickup_latitude)
+        assert got[r.row_id].long_dist == abs(r.dropoff_longitude - r.pickup_longitude)
+    rejects = spark.read.parquet(f"{scratch}/rejects")
+    assert rejects.count() == csv_jobs.trip_csv_rejects(spark, odd_dir).count() + 6
+
+
 def test_fold_spread_follows_from_the_fold_models(spark, sf_small):
     folds = {}
     for row in tuning.cv_models(spark, sf_small).collect():

@@ -85,21 +85,29 @@ def haversine_km(
     return F.lit(2.0 * radius_km) * F.atan2(F.sqrt(capped), F.sqrt(F.lit(1.0) - capped))
 
 
-def feature_value(name: Column, finite_only: bool = False) -> Column:
-    """Value of the feature called ``name`` (a string column) on this row.
-
-    Unknown names give null.  With ``finite_only`` a NaN or infinite value
-    becomes null as well.
-    """
-    values = {
+def _feature_values() -> dict[str, Column]:
+    return {
         "lat_dist": lat_dist(),
         "long_dist": long_dist(),
         "manhattan_dist": manhattan_dist(),
         "haversine_km": haversine_km(),
         "passenger_count": F.col("passenger_count").cast("double"),
     }
+
+
+def feature_columns() -> list[Column]:
+    """All known features of a trip, each under its name."""
+    return [value.alias(name) for name, value in _feature_values().items()]
+
+
+def feature_value(name: Column, finite_only: bool = False) -> Column:
+    """Value of the feature called ``name`` (a string column) on this row.
+
+    Unknown names give null.  With ``finite_only`` a NaN or infinite value
+    becomes null as well.
+    """
     expr = None
-    for key, value in values.items():
+    for key, value in _feature_values().items():
         v = finite_or_null(value) if finite_only else value
         expr = F.when(name == F.lit(key), v) if expr is None else expr.when(name == F.lit(key), v)
     return expr

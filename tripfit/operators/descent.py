@@ -222,6 +222,49 @@ def gradient_sums(
     return GradientSums(features, fracs, groups, iterations, values)
 
 
+class Descent:
+    """Models that take their descent steps side by side: M of them with d weights each.
+
+    ``v`` has shape (M, d + 1), the intercept last; ``iterations`` is the step at which a model
+    stopped, and ``done`` says which have met the stopping rule.
+    """
+
+    def __init__(self, steps: np.ndarray, reg_types: Sequence[str | None], reg_params: np.ndarray, d: int,
+                 iterations: int = DEFAULT_ITERATIONS, tolerance: float = DEFAULT_TOLERANCE):
+        models = len(steps)
+        self.v = np.zeros((models, d + 1))
+        self.v[:, -1] = 1.0
+        self.iterations = np.full(models, iterations, dtype=int)
+        self.done = np.zeros(models, dtype=bool)
+        self._applied = np.zeros(models, dtype=int)
+        self._steps, self._tolerance = steps, tolerance
+        self._l1 = np.array([r == "l1" for r in reg_types])[:, None]
+        self._l2 = np.array([r == "l2" for r in reg_types])[:, None]
+        self._strength = np.where(self._l1 | self._l2, np.reshape(reg_params, (-1, 1)), 0.0)
+
+    def take(self, t: int, G: np.ndarray, c: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Step ``t`` of every model from its batch's sums; tells which models moved."""
+        active = (~self.done) & (n > 0)
+        if not active.any():
+            return active
+        with np.errstate(all="ignore"):
+            g = (np.einsum("mij,mj->mi", G, self.v) - c) / np.where(n > 0, n, 1.0)[:, None]
+            eta = (self._steps / np.sqrt(t))[:, None]
+            plain = self.v - eta * g
+            shrunk = self.v * (1.0 - eta * self._strength) - eta * g
+            soft = np.sign(plain) * np.maximum(0.0, np.abs(plain) - eta * self._strength)
+            new = np.where(self._l2, shrunk, np.where(self._l1, soft, plain))
+            new = new + 0.0  # clears the negative zero soft-thresholding can give
+            self._applied += active
+            moved = np.linalg.norm(new - self.v, axis=1)
+            scale = np.maximum(np.linalg.norm(new, axis=1), 1.0)
+            converged = active & (self._applied >= 2) & (moved < self._tolerance * scale)
+        self.v = np.where(active[:, None], new, self.v)
+        self.iterations = np.where(converged, t, self.iterations)
+        self.done |= converged
+        return active
+
+
 def descend(
     train: np.ndarray,
     steps: np.ndarray,
@@ -239,43 +282,16 @@ def descend(
     with ``trace`` also a list of (t, model mask, v) after each step, and
     which models met the stopping rule.
     """
-    M = train.shape[0]
     G, c, n, _ = _unpack(train, d)
-    v = np.zeros((M, d + 1))
-    v[:, -1] = 1.0
-    applied = np.zeros(M, dtype=int)
-    done = np.zeros(M, dtype=bool)
-    its = np.full(M, iterations, dtype=int)
-    is_l1 = np.array([r == "l1" for r in reg_types])
-    is_l2 = np.array([r == "l2" for r in reg_types])
-    L = np.where(is_l1 | is_l2, reg_params, 0.0)
+    models = Descent(steps, reg_types, reg_params, d, iterations, tolerance)
     history = []
-    with np.errstate(all="ignore"):
-        for t in range(1, iterations + 1):
-            nt = n[:, t]
-            active = (~done) & (nt > 0)
-            if not active.any():
-                continue
-            safe_n = np.where(nt > 0, nt, 1.0)
-            g = (np.einsum("mij,mj->mi", G[:, t], v) - c[:, t]) / safe_n[:, None]
-            eta = (steps / np.sqrt(t))[:, None]
-            plain = v - eta * g
-            shrunk = v * (1.0 - eta * L[:, None]) - eta * g
-            soft = np.sign(plain) * np.maximum(0.0, np.abs(plain) - eta * L[:, None])
-            new = np.where(is_l2[:, None], shrunk, np.where(is_l1[:, None], soft, plain))
-            new = new + 0.0  # clears the negative zero soft-thresholding can give
-            applied = applied + active
-            diff = np.linalg.norm(new - v, axis=1)
-            scale = np.maximum(np.linalg.norm(new, axis=1), 1.0)
-            converged = active & (applied >= 2) & (diff < tolerance * scale)
-            v = np.where(active[:, None], new, v)
-            its = np.where(converged, t, its)
-            done = done | converged
-            if trace:
-                history.append((t, active.copy(), v.copy()))
+    for t in range(1, iterations + 1):
+        active = models.take(t, G[:, t], c[:, t], n[:, t])
+        if trace and active.any():
+            history.append((t, active, models.v))
     if trace:
-        return v, its, history, done
-    return v, its
+        return models.v, models.iterations, history, models.done
+    return models.v, models.iterations
 
 
 # Models that one slice of ``fit_configs`` runs side by side.

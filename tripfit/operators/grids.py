@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripfit.functions.features import is_finite
@@ -44,24 +44,28 @@ def parameter_grid(
     )
 
 
-def validate_grid(grids: DataFrame) -> DataFrame:
-    """One row per configuration: grid_name, config_no, valid, reason, duplicate_of.
+def invalid_reason() -> Column:
+    """The first check that a configuration fails, null if it is valid.
 
-    Checks, first failure named: a finite positive step; a finite batch
-    fraction in (0, 1]; reg_type null or exactly 'l1' or 'l2'; a finite,
-    non-negative reg_param.  ``duplicate_of`` is the lowest smaller
-    config_no of the same grid with equal parameters (null equals null).
+    A finite positive step; a finite batch fraction in (0, 1]; reg_type null or exactly 'l1' or 'l2'; a
+    finite, non-negative reg_param.
     """
-    step = F.col("step")
-    frac = F.col("batch_fraction")
-    reg = F.col("reg_type")
-    param = F.col("reg_param")
-    reason = (
+    step, frac, reg, param = (F.col(c) for c in ("step", "batch_fraction", "reg_type", "reg_param"))
+    return (
         F.when(~(is_finite(step) & (step > 0)), F.lit("step"))
         .when(~(is_finite(frac) & (frac > 0) & (frac <= 1)), F.lit("batch_fraction"))
         .when(reg.isNotNull() & ~reg.isin("l1", "l2"), F.lit("reg_type"))
         .when(~(is_finite(param) & (param >= 0)), F.lit("reg_param"))
     )
+
+
+def validate_grid(grids: DataFrame) -> DataFrame:
+    """One row per configuration: grid_name, config_no, valid, reason, duplicate_of.
+
+    ``reason`` is that of :func:`invalid_reason`.  ``duplicate_of`` is the lowest smaller config_no of
+    the same grid with equal parameters (null equals null).
+    """
+    reason = invalid_reason()
     same = Window.partitionBy("grid_name", "step", "batch_fraction", "reg_type", "reg_param")
     first = F.min("config_no").over(same)
     return grids.select(

@@ -22,24 +22,33 @@ def linear_prediction(features: Sequence[str], weights: str = "weights", interce
     return p
 
 
-def named_prediction(finite_only: bool = False) -> Column:
-    """``sum weights[i] * value(features[i]) + intercept`` on a trip row.
+def model_coefficients(models: DataFrame) -> DataFrame:
+    """model_id, intercept and one coefficient per known feature of each saved model.
 
-    Null when the model is malformed (weights and features of different
-    length, an unknown feature name, a null intercept) or a needed value
-    is null; with ``finite_only`` a non-finite value counts as missing.
+    A feature that a model doesn't name has no coefficient and is left out of its sum, whatever its
+    value.  A malformed model (weights and features of different length, an unknown feature name, a
+    null intercept) has no intercept, hence no prediction.
     """
-    terms = F.zip_with(
-        F.col("features"), F.col("weights"),
-        lambda name, w: w * feat.feature_value(name, finite_only),
-    )
-    total = F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x)
-    well_formed = (
-        (F.size("features") == F.size("weights"))
-        & F.forall("features", lambda n: n.isin(*feat.KNOWN_FEATURES))
-        & F.col("intercept").isNotNull()
-    )
-    return F.when(well_formed, total + F.col("intercept"))
+    well_formed = (F.size("features") == F.size("weights")) & F.forall("features", lambda n: n.isin(*feat.KNOWN_FEATURES))
+
+    def coefficient(name: str) -> Column:
+        own = F.zip_with("features", "weights", lambda n, w: F.when(n == F.lit(name), w).otherwise(0.0))
+        return F.struct(
+            F.array_contains("features", name).alias("used"),
+            F.aggregate(own, F.lit(0.0), lambda total, w: total + w).alias("weight"),
+        ).alias(f"of_{name}")
+
+    return models.select("model_id", F.when(well_formed, F.col("intercept")).alias("intercept"),
+                         *[coefficient(name) for name in feat.KNOWN_FEATURES])
+
+
+def coefficient_prediction() -> Column:
+    """A model's prediction from the columns of :func:`model_coefficients` and one column per feature."""
+    total = F.col("intercept")
+    for name in feat.KNOWN_FEATURES:
+        own = F.col(f"of_{name}")
+        total = total + F.when(own["used"], own["weight"] * F.col(name)).otherwise(0.0)
+    return total
 
 
 def error_metrics(label: str = "label", prediction: str = "prediction") -> list[Column]:

@@ -112,6 +112,29 @@ def number_trip_files(spark: SparkSession, base_dir: str, out_dir: str | None =
     return write_numbered(numbered_lines(_lines(spark, base_dir)), out)
 
 
+def read_numbered_examples(spark: SparkSession, path: str, rejects_dir: str | None = None) -> DataFrame:
+    """Training examples (row_id, label, lat_dist, long_dist) from a numbered CSV file or folder.
+
+    This reads what :func:`write_numbered` writes; the order and number of files don't matter.  Only a
+    line feed ends a line, and every line equal to the header is skipped.  Lines without a whole-number
+    row_id, or whose trip is invalid, are left out and go to ``rejects_dir``, if given, with a reason.
+    """
+    lines = spark.read.text(path, lineSep="\n").where(F.col("value") != f"row_id,{C.HEADER}")
+    comma = F.instr("value", ",")
+    parts = lines.select(
+        F.col("value").alias("line"), F.when(comma > 0, F.substring("value", F.lit(1), comma - 1)).alias("row_id"),
+        F.when(comma > 0, F.substring("value", comma + 1, F.length("value"))).otherwise("").alias("trip"))
+    number = F.when(F.col("row_id").rlike(C.INTEGER_PATTERN), F.col("row_id").try_cast("long"))
+    checked = C.with_validation(C.with_fields(parts.withColumn("row_id", number), text="trip"))
+    reason = F.coalesce("reason", F.when(F.col("row_id").isNull(), "row_id"))
+    checked = checked.withColumn("reason", reason)
+    if rejects_dir:
+        checked.where("reason IS NOT NULL").select("line", "reason").write.mode("overwrite").parquet(rejects_dir)
+    return C.typed_trip(checked, "row_id").select(
+        "row_id", F.col("trip_duration").cast("double").alias("label"),
+        feat.lat_dist().alias("lat_dist"), feat.long_dist().alias("long_dist"))
+
+
 def validated(numbered: DataFrame) -> DataFrame:
     """Numbered lines with their fields, typed values and reject reason."""
     return C.with_validation(C.with_fields(numbered, text="line"))

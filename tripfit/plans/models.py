@@ -71,9 +71,11 @@ def score_trips(rows: DataFrame, models: DataFrame, model_count: int) -> DataFra
     The output is rows x models by definition. The models are cut into
     model_id ranges of ``BROADCAST_MODEL_ROWS`` models (exact bounds found
     without sorting), and each range is broadcast and scored in turn, so a
-    broadcast has the same bound for a catalogue of any size.
+    broadcast has the same bound for a catalogue of any size.  A row's
+    features are worked out once, before it meets the models.
     """
-    m = models.select("model_id", "features", "weights", "intercept")
+    m = S.model_coefficients(models)
+    rows = rows.select("row_id", F.col("trip_duration").cast("double").alias("label"), *feat.feature_columns())
     ranks = list(range(S.BROADCAST_MODEL_ROWS, model_count, S.BROADCAST_MODEL_ROWS))
     bounds = key_at_ranks(m, "model_id", ranks) if ranks else {}
     cuts = sorted({bounds[r] for r in ranks} - {None})
@@ -86,9 +88,7 @@ def score_trips(rows: DataFrame, models: DataFrame, model_count: int) -> DataFra
         ranges.append(m.where(model_id.isNull()))
     parts = [
         rows.join(F.broadcast(part), how="cross").select(
-            "model_id", "row_id", F.col("trip_duration").cast("double").alias("label"),
-            S.named_prediction().alias("prediction"),
-        )
+            "model_id", "row_id", "label", S.coefficient_prediction().alias("prediction"))
         for part in ranges
     ]
     out = parts[0]
@@ -177,7 +177,7 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _model_prediction(model: dict | None, finite_only: bool = True) -> Column:
+def model_prediction(model: dict | None, finite_only: bool = True) -> Column:
     """The prediction of one saved model as a column expression on a trip row."""
     if model is None:
         return F.lit(None).cast("double")
@@ -191,8 +191,13 @@ def _model_prediction(model: dict | None, finite_only: bool = True) -> Column:
 
 
 def chosen_model(spark: SparkSession, base_dir: str, model_name: str = DEFAULT_MODEL) -> dict | None:
+    """The latest saved version of ``model_name``, None if there is none."""
+    return latest_model(_models(spark, base_dir), model_name)
+
+
+def latest_model(models: DataFrame, model_name: str) -> dict | None:
     """The latest version of ``model_name`` as a plain dict (one small row)."""
-    rows = latest_versions(_models(spark, base_dir).where(F.col("model_name") == model_name)).collect()
+    rows = latest_versions(models.where(F.col("model_name") == model_name)).collect()
     return rows[0].asDict() if rows else None
 
 
@@ -200,7 +205,7 @@ def score_requests(requests: DataFrame, model: dict | None) -> DataFrame:
     """id, requested_at, model_id and prediction of each distinct request row."""
     model_id = F.lit(model["model_id"] if model else None).cast("long")
     return requests.select("id", "requested_at", model_id.alias("model_id"),
-                           _model_prediction(model).alias("prediction"))
+                           model_prediction(model).alias("prediction"))
 
 
 def batch_score_pending(spark: SparkSession, base_dir: str, model_name: str = DEFAULT_MODEL,

@@ -480,15 +480,20 @@ def build_tuning_grid(
 ) -> DataFrame:
     """Save a grid of all combinations of the given values beside the saved grids.
 
-    The table goes to ``grids_dir``, by default a new folder below the
-    shared one; :func:`grid_search` finds the grid there by its name.
-    Saved configurations of the same name are replaced, all others kept.
+    The table goes to ``grids_dir``, by default a new folder below the shared one; :func:`grid_search`
+    finds the grid there by its name.  The first grid saved there takes all others of ``base_dir``
+    along.  Each grid has a partition of its own, so saving one again replaces it and leaves the rest.
     """
     new = parameter_grid(spark, grid_name, steps, batch_fractions, reg_types, reg_params)
-    saved = tables.load(spark, base_dir, tables.GRIDS).where(~F.col("grid_name").eqNullSafe(grid_name))
     path = tables.table_path(grids_dir or tables.fresh_dir(spark, "grids"), tables.GRIDS)
-    saved.select([F.col(f.name).cast(f.dataType) for f in new.schema]).unionByName(new).write.parquet(path)
-    return spark.read.parquet(path)
+    rows = new
+    if not tables.path_exists(spark, path):
+        saved = tables.load(spark, base_dir, tables.GRIDS).where(~F.col("grid_name").eqNullSafe(grid_name))
+        rows = new.unionByName(saved.select([F.col(f.name).cast(f.dataType) for f in new.schema]))
+    # Names as they are could clash once they are folder names; their digests can't.
+    rows.withColumn("saved_as", F.concat(F.lit("grid-"), F.md5(F.coalesce(F.concat(F.lit("="), "grid_name"), F.lit(""))))).write.mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("saved_as").parquet(path)
+    return spark.read.parquet(path).select(new.columns)
 
 
 def grid_validation(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,64 +1,46 @@
-"""A learned trip-duration predictor: gradient-boosted trees on trip attributes.
-
-The linear models of the grid search use two unscaled distance features
-and barely beat a constant.  This job learns from every attribute known
-at pickup time - position, distance, direction, time of day and week,
-vendor, passengers and the store-and-forward flag - with Spark ML's
-gradient-boosted regression trees, trained on the training split and
-scored on the holdout split of the same seeded hash.
-
-The label is ``log1p(duration)``: squared error on the log scale matches
-the skewed, multiplicative spread of durations, so a few trips that ran
-for a day do not dominate the fit.  All features are built-in column
-expressions; training aggregates split histograms over the partitions of
-the training rows and never collects them.
+"""A learned trip-duration predictor: least squares on the log scale over attributes known at pickup.
+
+The linear models of the grid search use two unscaled distance features and barely beat a constant.
+Durations spread multiplicatively, so this job fits ``log1p(duration)`` on the logarithm of the distance,
+the time of day and week, the direction and the rest of what is known at pickup.  On that scale a few
+trips that ran for a day don't dominate the fit.
+
+One aggregation over the training rows gives the exact solution, whatever their number.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripfit.functions import features as feat
 from tripfit.functions.hashing import DEFAULT_SEED
+from tripfit.operators import descent as D
 from tripfit.operators import examples as X
 from tripfit.sources import tables
 
-# Stand-in for a missing categorical attribute; trees split it off on its own.
-MISSING = -1.0
-
-
-def _or_missing(c: Column) -> Column:
-    return F.coalesce(c.cast("double"), F.lit(MISSING))
-
-
 def pickup_features() -> dict[str, Column]:
-    """Named feature expressions over a trip row, using only what is known at pickup."""
+    """Named feature expressions over a trip row, using only what is known at pickup.
+
+    All are finite for a trip with finite coordinates; a missing attribute counts as the usual value.
+    """
     pickup = F.col("pickup_datetime")
-    minute_of_day = F.hour(pickup) * 60 + F.minute(pickup)
-    dlat = F.col(feat.DROPOFF_LAT) - F.col(feat.PICKUP_LAT)
-    dlon = F.col(feat.DROPOFF_LON) - F.col(feat.PICKUP_LON)
+    turn = (F.hour(pickup) * 60 + F.minute(pickup)) * F.lit(2 * math.pi / 1440)
+    weekend = F.dayofweek(pickup).isin(1, 7).cast("double")
+    distance = F.log1p(feat.haversine_km())
     return {
-        "haversine_km": feat.haversine_km(),
-        "lat_dist": feat.lat_dist(),
-        "long_dist": feat.long_dist(),
-        "manhattan_dist": feat.manhattan_dist(),
-        "bearing": F.atan2(dlon, dlat),
-        "pickup_longitude": F.col(feat.PICKUP_LON),
-        "pickup_latitude": F.col(feat.PICKUP_LAT),
-        "dropoff_longitude": F.col(feat.DROPOFF_LON),
-        "dropoff_latitude": F.col(feat.DROPOFF_LAT),
-        "minute_of_day": minute_of_day.cast("double"),
-        "day_of_week": F.dayofweek(pickup).cast("double"),
-        "day_of_year": F.dayofyear(pickup).cast("double"),
-        "passenger_count": _or_missing(F.col("passenger_count")),
-        "vendor_id": _or_missing(F.col("vendor_id")),
-        "store_and_fwd": F.when(F.col("store_and_fwd_flag") == "Y", 1.0)
-                          .when(F.col("store_and_fwd_flag") == "N", 0.0).otherwise(MISSING),
+        "distance": distance,
+        "distance_squared": distance * distance,
+        "distance_cubed": distance * distance * distance,
+        "north_share": feat.lat_dist() / (feat.manhattan_dist() + F.lit(1e-6)),
+        "day_sin": F.sin(turn), "day_cos": F.cos(turn),
+        "half_day_sin": F.sin(turn * 2), "half_day_cos": F.cos(turn * 2),
+        "weekend": weekend, "weekend_sin": weekend * F.sin(turn), "weekend_cos": weekend * F.cos(turn),
+        "vendor_two": F.coalesce((F.col("vendor_id") == 2).cast("double"), F.lit(0.5)),
+        "held": F.coalesce((F.col("store_and_fwd_flag") == "Y").cast("double"), F.lit(0.0)),
     }
 
 
@@ -75,34 +57,32 @@ def learning_examples(trips: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     )
 
 
-def fit_duration_model(train: DataFrame, feature_names: list[str], seed: int = DEFAULT_SEED,
-                       iterations: int = 25, depth: int = 6):
-    """Gradient-boosted trees on ``log_label``; returns the fitted pipeline pieces."""
-    assembler = VectorAssembler(inputCols=feature_names, outputCol="features")
-    gbt = GBTRegressor(labelCol="log_label", featuresCol="features", maxIter=iterations, maxDepth=depth,
-                       stepSize=0.2, maxBins=64, subsamplingRate=0.8, seed=seed,
-                       cacheNodeIds=True, checkpointInterval=10)
-    model = gbt.fit(assembler.transform(train))
-    return assembler, model
+def fit_duration_model(train: DataFrame, feature_names: list[str]) -> np.ndarray:
+    """Weights and intercept, last, of the least-squares fit of ``log_label``.
+
+    Where several fits are equally good, as with an attribute that never changes, the smallest is taken.
+    """
+    rows = train.select(F.col("log_label").alias("label"), *feature_names)
+    sums = D.gradient_sums(rows, feature_names, [1.0], iterations=1, group_col=None, groups=[0]).total_sums()[1]
+    G, c, n, _ = D._unpack(sums, len(feature_names))
+    if not n:
+        raise ValueError("no training trips")
+    scale = np.sqrt(np.maximum(np.diag(G), 1e-300))
+    return np.linalg.lstsq(G / np.outer(scale, scale), c / scale, rcond=1e-12)[0] / scale
 
 
-def predict_durations(assembler, model, rows: DataFrame) -> DataFrame:
+def predict_durations(model: np.ndarray, feature_names: list[str], rows: DataFrame) -> DataFrame:
     """row_id and predicted duration in seconds (back from the log scale)."""
-    scored = model.transform(assembler.transform(rows))
-    return scored.select("row_id", F.expm1(F.col("prediction")).alias("prediction"))
+    total = sum((F.lit(float(w)) * F.col(c) for w, c in zip(model, feature_names)), F.lit(float(model[-1])))
+    # No trip is expected to take longer than a month, however far its coordinates are apart.
+    return rows.select("row_id", F.expm1(F.least(F.greatest(total, F.lit(0.0)), F.lit(math.log(30 * 86400)))).alias("prediction"))
 
 
 def learned_duration_model(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Predicted duration for every usable holdout trip, from trees trained on the training split."""
-    tables.shared_dir(spark)  # tree training checkpoints its node ids there
+    """Predicted duration for every usable holdout trip, from a model of the training split."""
     ex = learning_examples(tables.load(spark, base_dir, tables.TRIPS), seed)
     names = list(pickup_features())
-    train = ex.where(F.col("is_train")).persist()
-    try:
-        assembler, model = fit_duration_model(train, names, seed)
-    finally:
-        train.unpersist()
-    return predict_durations(assembler, model, ex.where(~F.col("is_train")))
+    return predict_durations(fit_duration_model(ex.where("is_train"), names), names, ex.where("NOT is_train"))
 
 
 def median_error_ratio(spark: SparkSession, base_dir: str, predictions: DataFrame,

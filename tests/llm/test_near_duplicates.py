@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from tripfit.llm import suffix_dedup
 from tripfit.llm.components import connected_components
 from tripfit.llm.line_dedup import without_repeated_lines
 from tripfit.llm.ngram_join import similar_texts
@@ -65,11 +66,14 @@ def test_similar_texts_equal_all_pairs(spark, documents, odd_texts, words, perce
     assert similar_texts(spark, documents([])).count() == 0
 
 
-def test_shared_passages_equal_a_plain_search(spark, documents, odd_texts):
+@pytest.mark.parametrize("block_bytes", [16 << 20, 3000])
+def test_shared_passages_equal_a_plain_search(spark, documents, odd_texts, monkeypatch, block_bytes):
+    monkeypatch.setattr(suffix_dedup, "_BLOCK_BYTES", block_bytes)
     rng = random.Random(9)
     passage = "".join(rng.choices("abcdé fgh", k=130))
     noise = lambda k: "".join(rng.choices("ijklm nop\0", k=k))
     texts = [t for t in odd_texts if len(t or "") < 20_000]
+    texts += ["-" * 300 + noise(9) + "-" * 60, "-" * 140, noise(30) + passage * 3, *[noise(i) + passage + noise(9) for i in range(20)]]
     texts += [noise(40) + passage, passage[3:70] + noise(5) + passage[60:], passage[:49], "a" * 200, "a" * 90 + noise(60)]
     expected, seen = {}, set()
     for i, text in enumerate(texts):
@@ -79,11 +83,17 @@ def test_shared_passages_equal_a_plain_search(spark, documents, odd_texts):
         seen.update(strings)
         left = bytes(c for k, c in enumerate(data) if k not in gone)
         expected[i] = (len(data), len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(left).hexdigest())
-    rows = without_shared_passages(spark, documents(list(enumerate(texts)))).collect()
+    rows = without_shared_passages(spark, documents(list(enumerate(texts))).repartition(3)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == expected
     assert without_shared_passages(spark, documents([])).count() == 0
 
 
+def test_a_shared_text_stays_in_the_smallest_document(spark, documents):
+    text = "A passage that is well over fifty bytes long, held by several documents."
+    rows = without_shared_passages(spark, documents([(i, text) for i in (5, -1, -2, None, -2)])).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(-2, 0), (-2, 0), (-1, len(text)), (0, len(text)), (5, len(text))]
+
+
 def test_lines_repeated_exactly_or_but_for_one_sentence_go(spark, documents):
     line = "One is here. Two is there. Three went home. Four stayed. Five slept."
     inserted = line.replace("Four", "And then. Four")

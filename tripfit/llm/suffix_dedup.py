@@ -5,8 +5,8 @@ strings around a shared anchor can be equal: the anchor of a string is its short
 least hash, so equal strings have equal anchors at equal places.
 
 1. Every block of documents lists its anchors; those found in two documents or more are kept.
-2. The bytes around each kept anchor become a row, with all anchors in one column, and go to the task
-   that owns the anchor.
+2. The bytes around each kept anchor become a row, with all anchors in one column. Of equal rows in a
+   block, only those of the smallest document go on to the task that owns the anchor.
 3. There, one symbol of every row is inserted each round, from the last column to the first. Rows are
    kept in the order of what has been inserted (the positional form of the collection's
    Burrows-Wheeler transform), with the length of the prefix that each shares with the one before.
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ LENGTH = 50
 _ANCHOR = 24
 _BLOCK_BYTES = 16 << 20
 _LAST = np.iinfo(np.int64).max
-_FOUND = np.dtype([("row", "<u8"), ("at", "<i8"), ("starts", "<u8")])
+#: A document, a place in it with so many more after it, and the strings there that are repeated.
+_FOUND = np.dtype([("row", "<u8"), ("at", "<i8"), ("more", "<u4"), ("starts", "<u8")])
 
 
 def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,19 +45,22 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     factor = np.uint64(0x9E3779B97F4A7C15)
     pieces = len(data) - _ANCHOR + 1
     hashes = mixed(((view[:pieces] * factor ^ view[8 : pieces + 8]) * factor ^ view[16 : pieces + 16]) * factor)
-    places = np.empty(count, dtype=np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, length - _ANCHOR + 1)
-    for first in range(0, count, 1 << 16):
-        places[first : first + (1 << 16)] = windows[first : first + (1 << 16)].argmin(axis=1)
-    places += np.arange(count)
-    return hashes[places], places
+    least, places, covered = hashes, np.arange(pieces, dtype=np.int32), 1
+    while covered < length - _ANCHOR + 1:
+        # Two windows side by side, or overlapping at last, give one of up to twice the width.
+        step = min(covered, length - _ANCHOR + 1 - covered)
+        later = least[step:] < least[:-step]
+        places = np.where(later, places[step:], places[:-step])
+        least = np.minimum(least[step:], least[:-step])
+        covered += step
+    return least, places.astype(np.int64)
 
 
 def _documents(table: pa.Table):
     """(row id, doc_id, bytes) of each document; rows alike in both share an id."""
     for doc_id, text in zip(table["doc_id"].to_pylist(), table["text"]):
         data = (text.as_py() or "").encode("utf-8", "surrogatepass")
-        yield xxhash.xxh3_64_intdigest(data, seed=hash(doc_id) & (2**63 - 1)), doc_id, data
+        yield xxhash.xxh3_64_intdigest(data, seed=xxhash.xxh3_64_intdigest(repr(doc_id))), doc_id, data
 
 
 def _packed(owner: np.ndarray, rows: np.ndarray, block: int) -> pa.Table:
@@ -69,6 +74,43 @@ def _packed(owner: np.ndarray, rows: np.ndarray, block: int) -> pa.Table:
 _PACKED = "owner long, block long, data binary"
 
 
+def _found(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    found = np.empty(len(rows), dtype=_FOUND)
+    found["row"], found["at"], found["more"], found["starts"] = rows["row"], rows["at"], rows["more"], starts
+    return found
+
+
+def distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that other blocks must see, and those whose strings an earlier document of this block has.
+
+    A passage that many documents share gives many equal rows, of which only those of the smallest
+    document are compared further. Equal rows at places in a row, as in a ruler, become one.
+    """
+    if not len(rows):
+        return rows, rows
+    joins = (rows["row"][1:] == rows["row"][:-1]) & (rows["at"][1:] == rows["at"][:-1] + 1)
+    joins &= (rows["first"][1:] == rows["first"][:-1]) & (rows["last"][1:] == rows["last"][:-1])
+    near = np.flatnonzero(joins)
+    joins[near] = (rows["text"][near + 1] == rows["text"][near]).all(axis=1)
+    starts = np.flatnonzero(np.concatenate(([True], ~joins)))
+    more = np.diff(starts, append=len(rows)) - 1
+    rows = rows[starts]
+    rows["more"] = more
+
+    padded = np.zeros((len(rows), -(-(rows["text"].shape[1] + 2) // 8) * 8), dtype=np.uint8)
+    padded[:, : rows["text"].shape[1]] = rows["text"]
+    padded[:, -2], padded[:, -1] = rows["first"], rows["last"]
+    keys = np.zeros(len(rows), dtype=np.uint64)
+    for part in padded.view("<u8").T:
+        keys = mixed((keys ^ part) * np.uint64(0x9E3779B97F4A7C15))
+    order = np.lexsort((rows["doc"], keys))
+    rows, padded = rows[order], padded[order]
+    new = np.concatenate(([True], keys[order][1:] != keys[order][:-1]))
+    head = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
+    repeats = (rows["doc"] > rows["doc"][head]) & (padded == padded[head]).all(axis=1)
+    return rows[~repeats], rows[repeats]
+
+
 def repeated_strings(columns: np.ndarray, first: np.ndarray, last: np.ndarray, order_of: np.ndarray, length: int) -> np.ndarray:
     """For each row, a bit for each column at which a string starts that a smaller document has.
 
@@ -109,7 +151,7 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, length: int =
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // _BLOCK_BYTES + 1
     texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
-    string = np.dtype([("row", "<u8"), ("doc", "<i8"), ("at", "<i8"), ("first", "u1"), ("last", "u1"), ("text", "u1", (length + reach,))])
+    string = np.dtype([("anchor", "<u8"), ("row", "<u8"), ("doc", "<i8"), ("at", "<i8"), ("more", "<u4"), ("first", "u1"), ("last", "u1"), ("text", "u1", (length + reach,))])
 
     def anchors(table: pa.Table) -> pa.Table:
         by_id: dict[object, list[np.ndarray]] = {}
@@ -131,7 +173,7 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, length: int =
 
     def strings(table: pa.Table, kept: pa.Table) -> pa.Table:
         keys = np.sort(np.concatenate([np.empty(0, dtype=np.uint64), *(np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in kept["keys"])]))
-        held, owners = [np.empty(0, dtype=string)], [np.empty(0, dtype=np.int64)]
+        held = [np.empty(0, dtype=string)]
         for row, doc_id, data in _documents(table) if len(keys) else ():
             data = np.frombuffer(data, dtype=np.uint8)
             hashes, places = _anchors(data, length)
@@ -142,26 +184,37 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, length: int =
             begins = np.flatnonzero(np.diff(places[own], prepend=-1))
             start, stop = own[begins], own[np.append(begins[1:], len(own)) - 1]
             anchor = places[start]
-            rows = np.empty(len(start), dtype=string)
+            rows = np.zeros(len(start), dtype=string)
             rows["row"], rows["doc"], rows["at"] = row, _LAST - 1 if doc_id is None else doc_id, anchor - reach
             rows["first"], rows["last"] = start - rows["at"], stop - rows["at"]
             padded = np.concatenate((np.zeros(reach, dtype=np.uint8), data, np.zeros(length, dtype=np.uint8)))
             rows["text"] = padded[anchor[:, None] + np.arange(length + reach)]
+            rows["anchor"] = hashes[start]
             held.append(rows)
-            owners.append((hashes[start] % np.uint64(blocks)).astype(np.int64))
-        return _packed(np.concatenate(owners), np.concatenate(held), table["block"][0].as_py() if table.num_rows else 0)
+        own = table["block"][0].as_py() if table.num_rows else 0
+        rows, repeats = distinct_rows(np.concatenate(held))
+        width = repeats["last"].astype(np.uint64) - repeats["first"] + np.uint64(1)
+        every = ((np.uint64(1) << width) - np.uint64(1)) << repeats["first"].astype(np.uint64)
+        done = _packed(np.full(len(repeats), own), _found(repeats, every), own)
+        dealt = _packed((rows["anchor"] % np.uint64(blocks)).astype(np.int64), rows, own)
+        return pa.concat_tables([x.append_column("done", pa.array([y] * len(x), pa.bool_())) for x, y in ((dealt, False), (done, True))])
 
     def inserted(table: pa.Table) -> pa.Table:
+        done, table = table.filter(table["done"]).drop("done"), table.filter(pc.invert(table["done"]))
+        if not len(table):
+            return done
         parts = [np.frombuffer(x.as_buffer(), dtype=string) for x in table["data"]]
         rows, block = np.concatenate(parts), np.repeat(table["block"].to_numpy(), [len(x) for x in parts])
         starts = repeated_strings(np.ascontiguousarray(rows["text"].T), rows["first"], rows["last"], rows["doc"], length)
-        found = np.empty(len(rows), dtype=_FOUND)
-        found["row"], found["at"], found["starts"] = rows["row"], rows["at"], starts
         hit = starts > 0
-        return _packed(block[hit], found[hit], 0)
+        return pa.concat_tables([done, _packed(block[hit], _found(rows[hit], starts[hit]), 0)])
 
     def cut(table: pa.Table, spans: pa.Table) -> pa.Table:
         found = np.concatenate([np.empty(0, dtype=_FOUND), *(np.frombuffer(x.as_buffer(), dtype=_FOUND) for x in spans["data"])])
+        places = np.repeat(np.arange(len(found)), found["more"].astype(np.int64) + 1)
+        step = np.arange(len(places)) - np.searchsorted(places, places)
+        found = found[places]
+        found["at"] += step
         found = found[np.argsort(found["row"], kind="stable")]
         out = []
         for row, doc_id, data in _documents(table):
@@ -181,7 +234,7 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, length: int =
 
     listed = texts.groupBy("block").applyInArrow(anchors, _PACKED)
     kept = settled(spark, listed.groupBy("owner").applyInArrow(shared, "block long, keys binary"))
-    around = texts.groupBy("block").cogroup(kept.groupBy("block")).applyInArrow(strings, _PACKED)
+    around = texts.groupBy("block").cogroup(kept.groupBy("block")).applyInArrow(strings, f"{_PACKED}, done boolean")
     spans = settled(spark, around.groupBy("owner").applyInArrow(inserted, _PACKED))
     kind = docs.schema["doc_id"].dataType.simpleString()
     result = texts.groupBy("block").cogroup(spans.groupBy("owner")).applyInArrow(

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from tripfit.llm import suffix_dedup
+from tripfit.llm import suffix_dedup, vector_dedup
 from tripfit.llm.components import connected_components
 from tripfit.llm.line_dedup import without_repeated_lines
 from tripfit.llm.ngram_join import similar_texts
@@ -108,7 +108,9 @@ def test_lines_repeated_exactly_or_but_for_one_sentence_go(spark, documents):
     assert without_repeated_lines(spark, documents([])).count() == 0
 
 
-def test_near_vectors_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [4096, 16])
+def test_near_vectors_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_dedup, "_BLOCK", block)
     rng = np.random.default_rng(4)
     base = rng.normal(size=(30, 16))
     vectors = [(base[i % 30] + 0.04 * rng.normal(size=16)).tolist() for i in range(300)] + [base[0].tolist()] * 5
@@ -120,10 +122,9 @@ def test_near_vectors_equal_all_pairs(spark):
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")
     got = {r.vec_id: r for r in near_vectors(spark, frame, cell_rows=60).collect()}
     assert len(got) == len(rows) + len(odd)
-    found = sum(r.n_links for r in got.values()) / 2
-    assert 0.98 * len(links) <= found <= len(links)
+    assert [got[i].n_links for i in range(305)] == [sum(i in pair for pair in links) for i in range(305)]
     groups = smallest_linked(range(305), links)
-    assert np.mean([got[i].component_id == groups[i] for i in range(305)]) > 0.98
+    assert [got[i].component_id for i in range(305)] == [groups[i] for i in range(305)]
     assert all(got[i].kept and got[i].n_links == 0 for i, *_ in odd)
     assert near_vectors(spark, frame.limit(0)).count() == 0
 

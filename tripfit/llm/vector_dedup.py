@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: spherical k-means cells, blocked cosine products within each cell.
 
-The home of a vector is its nearest cell. Every vector also joins each cell that can be the home of a
-vector similar to it, so that all similar pairs meet in both homes, and only vectors of one cell are
-compared. Equal vectors are compared once, with their number as weight.
+The home of a vector is its nearest cell. Every vector also visits each earlier cell that can be the home
+of a vector similar to it, so that a similar pair meets once, in the earlier of its two homes. In a cell,
+its residents are compared with each other and with the visitors. Equal vectors are compared once, with
+their number as weight.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from tripfit.sources.tables import load
 
 #: The cells are fitted on so many vectors at most, drawn by hash; all vectors are then assigned.
 SAMPLE_ROWS = 20_000
-CELL_ROWS = 2000
-_BLOCK = 1024
+CELL_ROWS = 8192
+#: Vectors of two such blocks are compared in one task, some at a time.
+_BLOCK = 4096
+_AT_ONCE = 512
 _ROUNDING = 1e-6
 
 
@@ -52,7 +55,7 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def reached_cells(unit: np.ndarray, centres: np.ndarray, gaps: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's home, and for each cell whether it can be the home of a similar vector.
+    """Each vector's home, and for each cell up to it whether it can be the home of a similar vector.
 
     The border between two homes is the plane halfway between their centres, `gaps` apart. A vector
     at most an angle t away lies beyond it only if this one is within sin(t) of the plane.
@@ -62,6 +65,7 @@ def reached_cells(unit: np.ndarray, centres: np.ndarray, gaps: np.ndarray, least
     reach = np.sqrt(1 - min(least_cosine, 1.0) ** 2) if least_cosine > 0 else np.inf
     beyond = near[np.arange(len(unit)), homes][:, None] - near
     reached = beyond <= (gaps[homes] + _ROUNDING) * reach + _ROUNDING
+    reached &= np.arange(len(centres)) <= homes[:, None]
     return homes, reached
 
 
@@ -70,7 +74,7 @@ def _assigned(rows: DataFrame, centres: dict[int, np.ndarray], least_cosine: flo
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gaps = {size: np.sqrt(np.maximum(2 - 2 * (x @ x.T), 0)) for size, x in centres.items()}
-        for whole in (part.slice(i, _BLOCK) for part in parts for i in range(0, part.num_rows, _BLOCK)):
+        for whole in (part.slice(i, _AT_ONCE) for part in parts for i in range(0, part.num_rows, _AT_ONCE)):
             for size in np.unique(whole.column(2)):
                 part = whole.filter(pa.array(whole.column(2).to_numpy() == size))
                 homes, reached = reached_cells(directions(_matrix(part.column(3))), centres[int(size)], gaps[int(size)], least_cosine)
@@ -83,19 +87,37 @@ def _assigned(rows: DataFrame, centres: dict[int, np.ndarray], least_cosine: flo
     return rows.mapInArrow(batches, T.StructType([*rows.schema.fields, *added]))
 
 
+def close_pairs(left: np.ndarray, right: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs of a left and a right vector, of length 1, whose cosine is at least that.
+
+    Single precision rules out most pairs; the others are decided in double precision.
+    """
+    narrow, found = right.astype(np.float32).T, [np.empty((2, 0), dtype=np.int64)]
+    for first in range(0, len(left), _AT_ONCE):
+        some = left[first : first + _AT_ONCE]
+        a, b = np.nonzero(some.astype(np.float32) @ narrow >= least_cosine - 1e-5)
+        for i in range(0, len(a), 1 << 16):
+            x, y = a[i : i + (1 << 16)], b[i : i + (1 << 16)]
+            sure = np.einsum("ij,ij->i", some[x], right[y]) >= least_cosine
+            found.append(np.stack((x[sure] + first, y[sure])))
+    return tuple(np.concatenate(found, axis=1))
+
+
 def _compared(least_cosine: float):
     def compare(group: pa.Table) -> pa.Table:
         unit, ids, copies = directions(_matrix(group["embedding"])), group["vec_id"].to_numpy(), group["copies"].to_numpy()
-        homes, cell = group["home"].to_numpy(), group["cell"][0].as_py()
+        resident = group["home"].to_numpy() == group["cell"][0].as_py()
         block, i, j = group["block"].to_numpy(), group["i"][0].as_py(), group["j"][0].as_py()
-        left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
-        a, b = np.nonzero(unit[left] @ unit[right].T >= least_cosine)
-        a, b = left[a], right[b]
-        if i == j:
-            a, b = a[a < b], b[a < b]
-        # A pair meets in both homes, and maybe in other cells; it counts in the first home.
-        counted = np.minimum(homes[a], homes[b]) == cell
-        a, b = a[counted], b[counted]
+        pairs = []
+        for own, other in {(i, j), (j, i)}:
+            left, right = np.flatnonzero(resident & (block == own)), np.flatnonzero(block == other)
+            if i != j and own == j:  # residents of both blocks have met
+                right = right[~resident[right]]
+            a, b = close_pairs(unit[left], unit[right], least_cosine)
+            a, b = left[a], right[b]
+            once = ~resident[b] | (a < b) | (i != j)
+            pairs.append(np.stack((a[once], b[once])))
+        a, b = np.concatenate(pairs, axis=1)
         links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
         least = local_components(len(ids), a, b)
         rows = np.flatnonzero(links > 0)

@@ -5,7 +5,9 @@ and again as one of sentences. All variants with one unit deleted are hashed, an
 equal variant are one edit apart: one unit replaced (same place deleted in both) or one inserted
 (deleted in one only). Each line is then compared in words with the earliest line of each variant, as
 a sentence may hold any amount of text. No pairs are listed, however common a line is.
-Only lines that share half of their units with another line get variants; no others can match.
+
+One edit leaves the first or the last half of a line as it is. Only lines that share a half with another
+line get variants, and only for the units outside that half.
 """
 
 from __future__ import annotations
@@ -33,8 +35,10 @@ def _words(line: str) -> Column:
     return F.split(line, " ")
 
 
-def _sentences(line: str) -> Column:
-    return F.split(line, r"(?<=[.!?;]) ")
+def _sentences(line: Column, least: int) -> Column:
+    """The sentences of a line, or none if it has fewer marks than `least` sentences need."""
+    marks = F.length(line) - F.length(F.translate(line, ".!?;", ""))
+    return F.when(marks >= least - 1, F.split(line, r"(?<=[.!?;]) "))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -43,8 +47,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(F.struct("doc_id", "place").alias("at"), "line")
 
 
-def _half_keys(units: str, least: int) -> Column:
-    """Hashes of a line's first and last units, a little under half each; none for short lines.
+def _half_keys(units: Column, least: int) -> Column:
+    """Hashes of a line's first and last units, a little under half each, in turn; none for short lines.
 
     One edit leaves one half as it is, so lines one edit apart have such a hash in common. Lengths
     may differ by one, so each line has the halves of its own length and of the next smaller one.
@@ -52,17 +56,26 @@ def _half_keys(units: str, least: int) -> Column:
     count, keys = F.size(units), []
     for fewer in (1, 2):
         half = F.greatest(F.floor((count - fewer) / 2).cast("int"), F.lit(0))
-        keys.append(F.xxhash64(F.lit(f"first {units}"), half, F.slice(units, F.lit(1), half)))
-        keys.append(F.xxhash64(F.lit(f"last {units}"), half, F.slice(units, count - half + 1, half)))
-    return F.when(count >= least, F.array_distinct(F.array(*keys))).otherwise(F.array().cast("array<long>"))
+        new = F.lit(True) if fewer == 1 else count % 2 == 1  # else both lengths have the same halves
+        keys.append(F.when(new, F.xxhash64(F.lit("first"), half, F.slice(units, F.lit(1), half))))
+        keys.append(F.when(new, F.xxhash64(F.lit("last"), half, F.slice(units, count - half + 1, half))))
+    return F.when(count >= least, F.array(*keys))
+
 
+def _with_equal_halves(firsts: DataFrame, kind: str) -> DataFrame:
+    """Lines that share a half with a different line: which halves, and whether one of another length has it.
 
-def _with_equal_halves(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """line_id and at of the first of each line that shares a half with a different line."""
-    own = lines.where(F.size("halves") > 0).join(firsts, ["line_id", "at"], "left_semi")
-    halves = own.select("line_id", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a < b")
-    return firsts.join(halves.join(shared, "half", "left_semi").select("line_id").distinct(), "line_id")
+    `firsts` holds different lines as line_id, the number of units and the half keys of `kind`.
+    """
+    halves = firsts.select("line_id", F.col(f"{kind}.count").alias("count"), F.posexplode(f"{kind}.halves").alias("place", "half"))
+    halves = halves.where("half IS NOT NULL")
+    shared = halves.groupBy("half").agg(
+        F.min("line_id").alias("a"), F.max("line_id").alias("b"), (F.min("count") < F.max("count")).alias("uneven")
+    ).where("a < b").select("half", "uneven")
+    side = F.col("place") % 2
+    return halves.join(shared, "half").groupBy("line_id").agg(
+        F.max(side == 0).alias("same_first"), F.max(side == 1).alias("same_last"), F.max("uneven").alias("uneven")
+    )
 
 
 def _placed(units: str) -> Column:
@@ -71,30 +84,44 @@ def _placed(units: str) -> Column:
     return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, x: total.bitwiseXOR(x))
 
 
+def _replacements(lines: DataFrame) -> DataFrame:
+    """line_id, at and, for each unit that may be replaced, the hash of its place and of all other units."""
+    hashed = lines.select("line_id", "at", "same_first", "same_last", F.transform("units", lambda x, i: F.xxhash64(x, i)).alias("hashes"),
+                          _placed("units").alias("total"))
+    count = F.size("hashes")
+    half = F.floor((count - 2) / 2)
+
+    def variant(x: Column, i: Column) -> Column:
+        open_ = (F.col("same_first") & (i >= half)) | (F.col("same_last") & (i < count - half))
+        return F.when(open_, F.xxhash64(count, i, F.col("total").bitwiseXOR(x)))
+
+    each = F.explode(F.array_compact(F.transform("hashes", variant)))
+    return hashed.select("line_id", "at", each.alias("variant"), F.lit(True).alias("whole"))
+
+
 def _deletions(lines: DataFrame) -> DataFrame:
     """For each unit of each line, the hash (as by _placed) of the line without it.
 
     Units after the deleted one move down by one place. A running XOR gives all hashes of a line in
     one pass over it, however long it is.
     """
-    rows = lines.select("line_id", "at", F.posexplode("units").alias("deleted", "unit"))
-    stays, moves = F.xxhash64("unit", "deleted"), F.xxhash64("unit", F.col("deleted") - 1)
+    hashes = F.transform("units", lambda x, i: F.struct(F.xxhash64(x, i).alias("stays"), F.xxhash64(x, i - 1).alias("moves")))
+    rows = lines.select("line_id", "at", F.posexplode(hashes).alias("deleted", "unit")).select("line_id", "at", "deleted", "unit.*")
+    stays, moves = F.col("stays"), F.col("moves")
     line = Window.partitionBy("line_id")
     before = line.orderBy("deleted").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running, moved = F.bit_xor(stays.bitwiseXOR(moves)).over(before), F.bit_xor(moves).over(line)
-    return rows.select("line_id", "at", "deleted", running.bitwiseXOR(stays).bitwiseXOR(moved).alias("variant"))
+    return rows.select("line_id", "at", running.bitwiseXOR(stays).bitwiseXOR(moved).alias("variant"), F.lit(False).alias("whole"))
 
 
-def _one_edit_apart(spark: SparkSession, lines: DataFrame) -> DataFrame:
+def _one_edit_apart(lines: DataFrame) -> DataFrame:
     """line_id and earlier_id: for each variant of each line, the earliest line that it matches.
 
-    `lines` holds different lines as line_id, at and units.
+    `lines` holds different lines as line_id, at, units and the columns of _with_equal_halves.
     """
-    without = settled(spark, _deletions(lines))
-    whole = lines.select("line_id", "at", _placed("units").alias("variant"), F.lit(True).alias("whole"))
-    replaced = without.select("line_id", "at", F.xxhash64("variant", "deleted").alias("variant"), F.lit(True).alias("whole"))
-    shorter = without.select("line_id", "at", "variant", F.lit(False).alias("whole"))
-    variants = replaced.union(shorter).union(whole)
+    uneven = lines.where("uneven")
+    whole = uneven.select("line_id", "at", _placed("units").alias("variant"), F.lit(True).alias("whole"))
+    variants = _replacements(lines).union(_deletions(uneven)).union(whole)
     # A line with a unit deleted matches only whole lines; replaced units match each other.
     line = F.struct("at", "line_id")
     earliest = variants.groupBy("variant").agg(
@@ -121,20 +148,29 @@ def repeated_lines(
     it also goes if the earliest line that is one sentence away differs by at most MOST_WORDS words.
     Lines without words stay.
     """
-    lines = _lines(docs.select("doc_id", "text")).select("at", _normal(F.col("line")).alias("line"))
-    lines = lines.select("at", F.xxhash64("line").alias("line_id"), _words("line").alias("words"), _sentences("line").alias("sentences"))
-    halves = F.concat(_half_keys("words", least_words), _half_keys("sentences", least_sentences))
-    lines = settled(spark, lines.select("at", "line_id", halves.alias("halves")))
-    firsts = settled(spark, lines.groupBy("line_id").agg(F.min("at").alias("at")))
+    least = {"words": least_words, "sentences": least_sentences}
+
+    def units(line: Column) -> list[Column]:
+        return [_words(line).alias("words"), _sentences(line, least_sentences).alias("sentences")]
 
-    long = _lines(docs.select("doc_id", "text")).join(settled(spark, _with_equal_halves(lines, firsts)), "at")
+    lines = _lines(docs.select("doc_id", "text")).select("at", _normal(F.col("line")).alias("line"))
+    lines = lines.select("at", F.xxhash64("line").alias("line_id"), *units(F.col("line")))
+    kinds = [F.struct(F.size(kind).alias("count"), _half_keys(F.col(kind), n).alias("halves")).alias(kind) for kind, n in least.items()]
+    lines = settled(spark, lines.select("at", "line_id", *kinds))
+    firsts = lines.groupBy("line_id").agg(F.min(F.struct("at", *least)).alias("first"))
+    firsts = settled(spark, firsts.select("line_id", "first.*"))
+
+    shared = [_with_equal_halves(firsts, kind).select("line_id", F.struct("same_first", "same_last", "uneven").alias(kind)) for kind in least]
+    wanted = shared[0].join(shared[1].withColumnRenamed("sentences", "by_sentence"), "line_id", "full").withColumnRenamed("words", "by_word")
+    wanted = settled(spark, firsts.select("line_id", "at").join(wanted, "line_id"))
+    long = _lines(docs.select("doc_id", "text")).join(wanted, "at")
     # As a difference, this is no join key, which would be worked out for every line of the corpus.
     same = F.xxhash64("line").bitwiseXOR(F.col("line_id")) == 0
     long = long.withColumn("line", _normal(F.col("line"))).where(same).dropDuplicates(["line_id"])
-    long = settled(spark, long.select("line_id", "at", _words("line").alias("words"), _sentences("line").alias("sentences")))
+    long = settled(spark, long.select("line_id", "at", "by_word", "by_sentence", *units(F.col("line"))))
     pairs = [
-        _one_edit_apart(spark, long.where(F.size(units) >= least).select("line_id", "at", F.col(units).alias("units")))
-        for units, least in (("words", least_words), ("sentences", least_sentences))
+        _one_edit_apart(long.where(f"{by} IS NOT NULL").select("line_id", "at", F.col(kind).alias("units"), f"{by}.*"))
+        for kind, by in (("words", "by_word"), ("sentences", "by_sentence"))
     ]
     signs = long.select("line_id", _word_signs("words").alias("signs"))
     compared = pairs[0].union(pairs[1]).distinct().join(signs, "line_id").join(signs.toDF("earlier_id", "earlier_signs"), "earlier_id")
@@ -146,19 +182,26 @@ def repeated_lines(
 
 
 def without_repeated_lines(
-    spark: SparkSession, docs: DataFrame, least_sentences: int = LEAST_SENTENCES, least_words: int = LEAST_WORDS
+    spark: SparkSession,
+    docs: DataFrame,
+    least_sentences: int = LEAST_SENTENCES,
+    least_words: int = LEAST_WORDS,
+    counted_as: str | None = "n_removed",
 ) -> DataFrame:
-    """`docs` with the repeated lines taken out of text, and a last column n_removed.
+    """`docs` with the repeated lines taken out of text, and their number as a last column.
 
     Rows stay, with an empty text if all lines go; a null text or doc_id changes nothing. Rows with
-    the same doc_id are one document, so that a repeated row loses the same lines as the first.
+    the same doc_id are one document, so that a repeated row loses the same lines as the first. The
+    number replaces a column of its name; with None there is no such column and all others stay.
     """
-    gone = repeated_lines(spark, docs, least_sentences, least_words).toDF("gone_id", "gone_places")
-    joined = docs.drop("n_removed").join(gone, F.col("doc_id") == F.col("gone_id"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone_places", i))
-    text = F.when(F.col("gone_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    removed = F.when(F.col("gone_places").isNull(), 0).otherwise(F.size("gone_places"))
-    return joined.withColumns({"text": text, "n_removed": removed}).drop("gone_id", "gone_places")
+    gone = repeated_lines(spark, docs, least_sentences, least_words).select(F.struct("doc_id", "removed").alias("_gone"))
+    # As one column each, the two sides have no names that could clash.
+    joined = docs.select(F.struct(*docs.columns).alias("_row")).join(gone, F.col("_row.doc_id") == F.col("_gone.doc_id"), "left")
+    places = F.col("_gone.removed")
+    kept = F.filter(F.split("_row.text", "\n"), lambda line, i: ~F.array_contains(places, i))
+    text = F.when(places.isNull(), F.col("_row.text")).otherwise(F.array_join(kept, "\n"))
+    columns = [text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns if c != counted_as]
+    return joined.select(*columns, *([F.when(places.isNull(), 0).otherwise(F.size(places)).alias(counted_as)] if counted_as else []))
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

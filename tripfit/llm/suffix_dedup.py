@@ -32,8 +32,9 @@ LENGTH = 50
 _ANCHOR = 24
 _BLOCK_BYTES = 16 << 20
 _LAST = np.iinfo(np.int64).max
+_EACH_BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
 #: A document, a place in it with so many more after it, and the strings there that are repeated.
-_FOUND = np.dtype([("row", "<u8"), ("at", "<i8"), ("more", "<u4"), ("starts", "<u8")])
+_FOUND = np.dtype([("row", "<u8"), ("at", "<i4"), ("more", "<u4"), ("starts", "<u8")])
 
 
 def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,21 +81,36 @@ def _found(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return found
 
 
-def distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that other blocks must see, and those whose strings an earlier document of this block has.
+def _covered(found: np.ndarray, size: int, length: int) -> np.ndarray:
+    """Which bytes of a text of that size the found strings cover."""
+    places, bits = np.nonzero(found["starts"][:, None] & _EACH_BIT)
+    begins = found["at"][places] + bits
+    more = found["more"][places].astype(np.int64)
+    if more.any():
+        begins = np.repeat(begins, more + 1) + np.arange(len(more) + more.sum()) - np.repeat(np.cumsum(more + 1) - more - 1, more + 1)
+    starts = np.zeros(size + 1, dtype=np.int32)
+    starts[begins + 1] = 1
+    before = np.cumsum(starts, out=starts)  # strings that start before each byte
+    gone = before[1:].copy()
+    gone[length:] -= before[1 : size - length + 1]
+    return gone > 0
+
+
+def distinct_rows(rows: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that other blocks must see, with their anchors, and those that an earlier document of this block has.
 
     A passage that many documents share gives many equal rows, of which only those of the smallest
     document are compared further. Equal rows at places in a row, as in a ruler, become one.
     """
     if not len(rows):
-        return rows, rows
+        return rows, anchors, rows
     joins = (rows["row"][1:] == rows["row"][:-1]) & (rows["at"][1:] == rows["at"][:-1] + 1)
     joins &= (rows["first"][1:] == rows["first"][:-1]) & (rows["last"][1:] == rows["last"][:-1])
     near = np.flatnonzero(joins)
     joins[near] = (rows["text"][near + 1] == rows["text"][near]).all(axis=1)
     starts = np.flatnonzero(np.concatenate(([True], ~joins)))
     more = np.diff(starts, append=len(rows)) - 1
-    rows = rows[starts]
+    rows, anchors = rows[starts], anchors[starts]
     rows["more"] = more
 
     padded = np.zeros((len(rows), -(-(rows["text"].shape[1] + 2) // 8) * 8), dtype=np.uint8)
@@ -104,11 +120,11 @@ def distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for part in padded.view("<u8").T:
         keys = mixed((keys ^ part) * np.uint64(0x9E3779B97F4A7C15))
     order = np.lexsort((rows["doc"], keys))
-    rows, padded = rows[order], padded[order]
+    rows, padded, anchors = rows[order], padded[order], anchors[order]
     new = np.concatenate(([True], keys[order][1:] != keys[order][:-1]))
     head = np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))
     repeats = (rows["doc"] > rows["doc"][head]) & (padded == padded[head]).all(axis=1)
-    return rows[~repeats], rows[repeats]
+    return rows[~repeats], anchors[~repeats], rows[repeats]
 
 
 def repeated_strings(columns: np.ndarray, first: np.ndarray, last: np.ndarray, order_of: np.ndarray, length: int) -> np.ndarray:
@@ -151,7 +167,7 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, length: int =
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // _BLOCK_BYTES + 1
     texts = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
-    string = np.dtype([("anchor", "<u8"), ("row", "<u8"), ("doc", "<i8"), ("at", "<i8"), ("more", "<u4"), ("first", "u1"), ("last", "u1"), ("text", "u1", (length + reach,))])
+    string = np.dtype([("row", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("more", "<u4"), ("first", "u1"), ("last", "u1"), ("text", "u1", (length + reach,))])
 
     def anchors(table: pa.Table) -> pa.Table:
         by_id: dict[object, list[np.ndarray]] = {}
@@ -173,7 +189,7 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, length: int =
 
     def strings(table: pa.Table, kept: pa.Table) -> pa.Table:
         keys = np.sort(np.concatenate([np.empty(0, dtype=np.uint64), *(np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in kept["keys"])]))
-        held = [np.empty(0, dtype=string)]
+        held, owners = [np.empty(0, dtype=string)], [np.empty(0, dtype=np.uint64)]
         for row, doc_id, data in _documents(table) if len(keys) else ():
             data = np.frombuffer(data, dtype=np.uint8)
             hashes, places = _anchors(data, length)
@@ -189,14 +205,14 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, length: int =
             rows["first"], rows["last"] = start - rows["at"], stop - rows["at"]
             padded = np.concatenate((np.zeros(reach, dtype=np.uint8), data, np.zeros(length, dtype=np.uint8)))
             rows["text"] = padded[anchor[:, None] + np.arange(length + reach)]
-            rows["anchor"] = hashes[start]
             held.append(rows)
+            owners.append(hashes[start])
         own = table["block"][0].as_py() if table.num_rows else 0
-        rows, repeats = distinct_rows(np.concatenate(held))
+        rows, found_at, repeats = distinct_rows(np.concatenate(held), np.concatenate(owners))
         width = repeats["last"].astype(np.uint64) - repeats["first"] + np.uint64(1)
         every = ((np.uint64(1) << width) - np.uint64(1)) << repeats["first"].astype(np.uint64)
         done = _packed(np.full(len(repeats), own), _found(repeats, every), own)
-        dealt = _packed((rows["anchor"] % np.uint64(blocks)).astype(np.int64), rows, own)
+        dealt = _packed((found_at % np.uint64(blocks)).astype(np.int64), rows, own)
         return pa.concat_tables([x.append_column("done", pa.array([y] * len(x), pa.bool_())) for x, y in ((dealt, False), (done, True))])
 
     def inserted(table: pa.Table) -> pa.Table:
@@ -211,23 +227,17 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, length: int =
 
     def cut(table: pa.Table, spans: pa.Table) -> pa.Table:
         found = np.concatenate([np.empty(0, dtype=_FOUND), *(np.frombuffer(x.as_buffer(), dtype=_FOUND) for x in spans["data"])])
-        places = np.repeat(np.arange(len(found)), found["more"].astype(np.int64) + 1)
-        step = np.arange(len(places)) - np.searchsorted(places, places)
-        found = found[places]
-        found["at"] += step
         found = found[np.argsort(found["row"], kind="stable")]
         out = []
         for row, doc_id, data in _documents(table):
             own = found[np.searchsorted(found["row"], np.uint64(row)) : np.searchsorted(found["row"], np.uint64(row), "right")]
-            covered = np.zeros(len(data) + 1, dtype=np.int64)
-            for k in range(reach + 1):
-                begins = distinct(own["at"][(own["starts"] >> np.uint64(k)) & np.uint64(1) > 0] + k)
-                covered[begins] += 1
-                covered[begins + length] -= 1
-            gone = np.cumsum(covered[:-1]) > 0
-            left = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
-            runs = np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) > 0)
-            out.append((doc_id, len(data), int(gone.sum()), int(runs), left))
+            if len(own):
+                gone = _covered(own, len(data), length)
+                left = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
+                runs = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[0])
+                out.append((doc_id, len(data), len(data) - len(left), int(runs), left))
+            else:
+                out.append((doc_id, len(data), 0, 0, data))
         kinds = [table.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         columns = zip(*out) if out else [[]] * 5
         return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])

@@ -26,22 +26,26 @@ def quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without repeated lines; those with nothing left go."""
-    return without_repeated_lines(spark, docs).drop("n_removed").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return without_repeated_lines(spark, docs, counted_as=None).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of similar ones; those without doc_id stay."""
+    """One document of each group of similar ones; those without doc_id stay.
+
+    Equal rows of a kept doc_id become one; if their texts differ, each text stays.
+    """
     groups = similar_texts(spark, docs, words=5, percent=80)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id IS NULL"))
 
 
 def mixture(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mix_sources(spark, docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies_taken"))
-    copies = copies.withColumnRenamed("doc_id", "taken_id")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id"))).where("copies_taken > 0")
-    return taken.withColumn("taken_id", F.explode(F.sequence(F.lit(1), F.col("copies_taken")))).select(*docs.columns)
+    copies = mix_sources(spark, docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
+    # As one column each, the two sides have no names that could clash.
+    rows, taken = docs.select(F.struct(*docs.columns).alias("row")), copies.select(F.struct("*").alias("taken"))
+    joined = rows.join(taken, F.col("row.doc_id").eqNullSafe(F.col("taken.doc_id"))).where("taken.copies > 0")
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("taken.copies")))).select("row.*")
 
 
 def packing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

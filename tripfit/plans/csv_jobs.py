@@ -85,19 +85,15 @@ n AS (SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_id, file_nam
 NUMBER_TRIP_FILES_SQL = f"WITH {NUMBERED_CTE} SELECT row_id, file_name, line_no, line FROM n"
 
 
-def write_numbered(numbered: DataFrame, out_dir: str, with_csv: bool = True) -> DataFrame:
+def write_numbered(numbered: DataFrame, out_dir: str) -> DataFrame:
     """Write the numbered table (Parquet) and the numbered CSV file; return the table.
 
     The CSV has the header ``row_id`` plus the original header and holds
-    ``row_id,line`` in row order; both outputs replace earlier ones.  The
-    CSV needs a global sort, so jobs that only reuse the numbered rows
-    pass ``with_csv=False`` and write the table alone.
+    ``row_id,line`` in row order; both outputs replace earlier ones.
     """
     table_dir = f"{out_dir}/numbered"
     numbered.write.mode("overwrite").parquet(table_dir)
     table = numbered.sparkSession.read.parquet(table_dir)
-    if not with_csv:
-        return table
     csv_text = F.concat(F.col("row_id").cast("string"), F.lit(","), F.col("line"))
     header = numbered.sparkSession.range(1).select(
         F.lit(0).cast("long").alias("row_id"), F.lit(f"row_id,{C.HEADER}").alias("text"))
@@ -140,22 +136,29 @@ def validated(numbered: DataFrame) -> DataFrame:
     return C.with_validation(C.with_fields(numbered, text="line"))
 
 
-def parse_numbered(numbered: DataFrame, rejects_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Typed trips of the valid numbered lines; invalid ones quarantined or fatal.
+def parsed_lines(lines: DataFrame, *keys: str) -> DataFrame:
+    """keys, typed values and reject reason of each line, and the text of invalid ones alone."""
+    v = validated(lines)
+    return v.select(
+        *keys, "id", *[F.col(f"_{c}").alias(c) for c in (*C.COORDINATE_FIELDS, "trip_duration")],
+        "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
 
-    With ``strict`` the first invalid line (lowest row_id) fails the job;
-    otherwise, when ``rejects_dir`` is given, the invalid lines are
-    written there with their reason.
+
+def write_parsed(parsed: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
+    """Write numbered, parsed lines and return the typed trips of the valid ones.
+
+    ``parsed`` below ``out_dir`` holds all of them and ``rejects`` the invalid ones with their reason;
+    both replace earlier tables.  With ``strict`` the first invalid line (lowest row_id) then fails the job.
     """
-    v = validated(numbered)
+    parsed.write.mode("overwrite").parquet(f"{out_dir}/parsed")
+    stored = parsed.sparkSession.read.schema(parsed.schema).parquet(f"{out_dir}/parsed")
+    rejects_of(stored).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     if strict:
-        bad = v.where(F.col("reason").isNotNull()).orderBy("row_id").limit(1).collect()
+        key = F.struct("row_id", "file_name", "line_no", "reason")
+        bad = rejects_of(stored).agg(F.min(key).alias("first")).first().first
         if bad:
-            b = bad[0]
-            raise ValueError(f"invalid trip line {b['file_name']}:{b['line_no']} ({b['reason']})")
-    if rejects_dir:
-        rejects_of(v).write.mode("overwrite").parquet(rejects_dir)
-    return C.typed_trip(v, "row_id", "file_name", "line_no")
+            raise ValueError(f"invalid trip line {bad.file_name}:{bad.line_no} ({bad.reason})")
+    return stored.where("reason IS NULL").drop("reason", "line")
 
 
 def rejects_of(v: DataFrame) -> DataFrame:
@@ -163,10 +166,14 @@ def rejects_of(v: DataFrame) -> DataFrame:
 
 
 def parse_trip_csv(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
-    """Valid numbered trip lines as typed trips; invalid lines go to a rejects table."""
-    out = tables.fresh_dir(spark, "parsed-trips")
-    numbered = write_numbered(numbered_lines(_lines(spark, base_dir)), out, with_csv=False)
-    return parse_numbered(numbered, rejects_dir=f"{out}/rejects", strict=strict)
+    """Valid numbered trip lines as typed trips; invalid lines go to a rejects table.
+
+    Lines are parsed where they are read, so numbering shuffles typed values and only the invalid lines' text.
+    """
+    lines = C.data_lines(_lines(spark, base_dir)).withColumnRenamed("text", "line")
+    numbered = C.number_lines(parsed_lines(lines, "file_name", "line_no"))
+    trips = write_parsed(numbered, tables.fresh_dir(spark, "parsed-trips"), strict)
+    return trips.select("row_id", *[c for c in trips.columns if c != "row_id"])
 
 
 def trip_csv_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,12 +253,12 @@ def run_csv_to_holdout_report(spark: SparkSession, lines: DataFrame, grids: Data
                               grid: str = tuning.DEFAULT_GRID, input_name: str = tables.TRIP_LINES) -> DataFrame:
     """The whole job from raw lines: number, parse, quarantine, tune, refit, report.
 
-    Writes below ``out_dir``: the numbered table and CSV, the rejects,
-    and appends the CV report rows and the holdout report row.
+    Writes below ``out_dir``: the numbered table and CSV, the parsed trips
+    and rejects, and appends the CV report rows and the holdout report row.
     """
     started = time.time()
     numbered = write_numbered(numbered_lines(lines), out_dir)
-    trips = parse_numbered(numbered, rejects_dir=f"{out_dir}/rejects")
+    trips = write_parsed(parsed_lines(numbered, "row_id", "file_name", "line_no"), out_dir)
     examples = trips.select(
         "row_id", F.col("trip_duration").cast("double").alias("label"),
         feat.lat_dist().alias("lat_dist"), feat.long_dist().alias("long_dist"))

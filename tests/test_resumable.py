@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from tripfit.plans import resumable, tuning
 
 
@@ -25,6 +27,9 @@ def test_stopped_and_restarted_search_equals_uninterrupted(spark, sf_small, scra
             assert a == b or abs(a - b) <= 1e-9 * max(1.0, abs(b))
     again = resumable.run_resumable_search(spark, sf_small, state, chunk_size=8)
     assert len(again.collect()) == len(got)
+    for other in ({"grid": "full_batch"}, {"input_name": "other"}):
+        with pytest.raises(ValueError, match=f"another {next(iter(other))}"):
+            resumable.run_resumable_search(spark, sf_small, state, **other)
 
 
 def test_report_matches_cv_report(spark, sf_small):

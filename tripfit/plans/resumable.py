@@ -6,7 +6,9 @@ a folder complete with ``_SUCCESS`` only after all its files are in
 place, so a chunk interrupted while writing is simply scored again.  A
 restart with the same arguments skips every recorded configuration and
 scores only the rest.  When all are recorded, the report is written once;
-a rerun after that returns it unchanged.
+a rerun after that returns it unchanged.  The first attempt records the
+input and the grid's configurations; a restart with others is refused, as
+its rows would not belong together.
 
 The fold gradient sums are computed for the whole grid in every attempt,
 and each configuration's descent and validation scoring depend only on
@@ -17,12 +19,15 @@ means fewer passes and more work lost to a stop.
 
 from __future__ import annotations
 
+import json
 import time
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripfit.operators.grids import valid_configs
 from tripfit.plans import tuning
 from tripfit.sources import tables
 
@@ -63,6 +68,20 @@ def recorded_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     return first.select("config_no", *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
+def _check_arguments(spark: SparkSession, state_dir: str, **arguments: object) -> None:
+    """Record the search's arguments, or raise ValueError if the folder belongs to a search with others."""
+    path, text = f"{state_dir}/arguments", json.dumps(arguments, sort_keys=True)
+    if not _committed(spark, path):
+        if _committed(spark, f"{state_dir}/report") or committed_chunks(spark, f"{state_dir}/chunks"):
+            raise ValueError(f"{state_dir} holds results of a search whose arguments are unknown")
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+        return
+    before = json.loads(spark.read.text(path).first().value)
+    changed = [name for name, value in json.loads(text).items() if before.get(name) != value]
+    if changed:
+        raise ValueError(f"{state_dir} belongs to a search with another {', '.join(changed)}")
+
+
 def run_resumable_search(spark: SparkSession, base_dir: str, state_dir: str, grid: str = tuning.DEFAULT_GRID,
                          input_name: str = tables.TRIPS, chunk_size: int = DEFAULT_CHUNK,
                          max_chunks: int | None = None) -> DataFrame | None:
@@ -72,6 +91,8 @@ def run_resumable_search(spark: SparkSession, base_dir: str, state_dir: str, gri
     stop); the report is returned only once every configuration is
     recorded, else None.
     """
+    configs, _ = valid_configs(tables.load(spark, base_dir, tables.GRIDS), grid)
+    _check_arguments(spark, state_dir, base_dir=base_dir, input_name=input_name, grid=[astuple(c) for c in configs])
     report = f"{state_dir}/report"
     if _committed(spark, report):
         return spark.read.schema(RESUMABLE_REPORT_SCHEMA).parquet(report)

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from tripfit.llm import suffix_dedup, vector_dedup
+from tripfit.llm import ngram_join, suffix_dedup, vector_dedup
 from tripfit.llm.components import connected_components
 from tripfit.llm.line_dedup import without_repeated_lines
 from tripfit.llm.ngram_join import similar_texts
@@ -45,8 +45,8 @@ def test_components_of_a_chain_a_star_and_a_pair(spark):
     assert {r.node: r.component for r in got} == smallest_linked(nodes, links)
 
 
-@pytest.mark.parametrize("words, percent", [(4, 85), (5, 80)])
-def test_similar_texts_equal_all_pairs(spark, documents, odd_texts, words, percent):
+@pytest.mark.parametrize("words, percent, block", [(4, 85, 1024), (5, 80, 3)])
+def test_similar_texts_equal_all_pairs(spark, documents, odd_texts, monkeypatch, words, percent, block):
     texts = [t for t in odd_texts if len(t or "") < 20_000] + copies_with_edits(3)
     sets = []
     for text in texts:
@@ -60,9 +60,10 @@ def test_similar_texts_equal_all_pairs(spark, documents, odd_texts, words, perce
         if a and b and 100 * len(a & b) >= percent * len(a | b)
     ]
     docs = documents(list(enumerate(texts))).selectExpr("*", "1 AS set_id", "2 AS cluster")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_texts(spark, docs, words, percent).collect()}
+    monkeypatch.setattr(ngram_join, "_BLOCK", block)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in similar_texts(spark, docs, words, percent).collect()}
     groups = smallest_linked(range(len(texts)), links)
-    assert got == {i: (len(s), groups[i]) for i, s in enumerate(sets)}
+    assert got == {i: (len(s), groups[i], sum(i in pair for pair in links)) for i, s in enumerate(sets)}
     assert similar_texts(spark, documents([])).count() == 0
 
 

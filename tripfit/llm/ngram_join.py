@@ -3,14 +3,15 @@
 Two sets with a Jaccard similarity of at least t share an n-gram among the first few of each, if all
 sets are in one order. With rare n-grams first, few other texts share them.
 
-1. Count the corpus's n-grams in a table of fixed size, to tell rare from common ones.
+1. Count the corpus's n-grams in buckets, whose number grows with the corpus, to tell rare from
+   common ones.
 2. Give each text's first n-grams (its prefix) to the task that owns them. Texts that meet there and
    whose lengths and places in the prefix allow the similarity are chained into clusters of
    candidates: a chain, not all pairs, so a common n-gram costs no more than its number of texts.
 3. Within a cluster, every pair is looked at once, in blocks. One bit for each bucket of n-grams,
    set if the bucket holds an odd number of them, bounds from below how much two sets differ; this
-   filters on what follows the prefix. Pairs that pass are compared in full, unless links found
-   before already connect them.
+   filters on what follows the prefix. Pairs that pass are compared in full, once. What leaves a
+   block is each text's number of links and a few links that connect the same texts as all of them.
 
 Texts with equal sets are one text from step 2 on, and get the same result.
 """
@@ -26,16 +27,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripfit.llm.components import connected_components
+from tripfit.llm.components import connected_components, local_components
 from tripfit.llm.stages import settled, summed_vectors
 from tripfit.llm.text_arrays import shingle_set
 from tripfit.sources.tables import load
 
-_RARITY_BITS = 18
-_RARITY_SHIFT = np.uint64(64 - _RARITY_BITS)
+#: Buckets in which n-grams are counted, as powers of two. Up to the most, which every task holds as
+#: one byte each, a bucket has about a thousand n-grams.
+_RARITY_BITS = range(18, 25)
+_SLICE = 1 << 13
 _BUCKET_ROWS = 500_000
 _FLUSH_ROWS = 1_000_000
+#: About as many texts, and n-grams of texts, are compared with each other at a time.
 _BLOCK = 1024
+_BLOCK_NGRAMS = 1 << 21
 _POSTING = np.dtype([("ngram", "<u8"), ("text", "<i8"), ("size", "<i8"), ("most", "<i8")])
 
 
@@ -43,36 +48,51 @@ def _set_id(ngrams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(ngrams.tobytes()) - (1 << 63)
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles and set_id (null if empty) of each text, and each task's n-gram counts."""
+def _rarity_bits(docs: DataFrame) -> int:
+    """The power of two that gives a bucket about a thousand words of the corpus, within the bounds."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max(int(size / 6 / 1000).bit_length(), _RARITY_BITS[0]), _RARITY_BITS[-1])
+
+
+def _sets(docs: DataFrame, words: int, bits: int) -> DataFrame:
+    """doc_id, n_shingles and set_id (null if empty) of each text, and each task's n-gram counts.
+
+    The counts are in slices, so that no row and no sum of rows grows with the number of buckets.
+    """
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _RARITY_BITS, dtype=np.int64)
+        counts = np.zeros(1 << bits, dtype=np.uint32)
         kind = None
         for part in parts:
             sizes, ids, kind = [], [], part.schema.field(0).type
             for text in part.column(1):
                 ngrams = shingle_set(text.as_py(), words)
-                np.add.at(counts, (ngrams >> _RARITY_SHIFT).astype(np.int64), 1)
+                np.add.at(counts, (ngrams >> np.uint64(64 - bits)).astype(np.int64), 1)
                 sizes.append(len(ngrams))
                 ids.append(_set_id(ngrams) if len(ngrams) else None)
-            none = pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())
+            none = pa.nulls(len(ids), pa.string()), pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), *none], names)
-        if kind is not None:
-            number = pa.array([TaskContext.get().partitionId()], pa.int32())
-            vector = pa.array([counts.tobytes()], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), number, vector], names)
+        for first in range(0, len(counts) if kind is not None else 0, _SLICE):
+            own = pa.array([f"{first:010d}"]), pa.array([TaskContext.get().partitionId()], pa.int32())
+            vector = pa.array([counts[first : first + _SLICE].astype(np.int64).tobytes()], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), *own, vector], names)
 
-    names = ["doc_id", "n_shingles", "set_id", "part", "vector"]
+    names = ["doc_id", "n_shingles", "set_id", "name", "part", "vector"]
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        batches, f"doc_id {kind}, n_shingles long, set_id long, part int, vector binary"
+        batches, f"doc_id {kind}, n_shingles long, set_id long, name string, part int, vector binary"
     )
 
 
-def _prefixes(docs: DataFrame, words: int, percent: int, counts: np.ndarray, buckets: int) -> DataFrame:
+def _commonness(counts: dict[str | None, np.ndarray]) -> np.ndarray:
+    """For each bucket, its count on a scale of eight steps for each doubling, as one byte."""
+    slices = [np.rint(8 * np.log2(counts[name] + 1)).clip(0, 255).astype(np.uint8) for name in sorted(counts)]
+    return np.concatenate(slices)
+
+
+def _prefixes(docs: DataFrame, words: int, percent: int, common: np.ndarray, buckets: int) -> DataFrame:
     """The prefix n-grams of all texts, packed into one row for each bucket of n-grams and task."""
-    counts = np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
+    shift = np.uint64(65 - len(common).bit_length())
 
     def packed(held: list[np.ndarray]) -> pa.RecordBatch:
         rows = np.concatenate(held)
@@ -93,7 +113,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int, counts: np.ndarray, buc
                 if not size or (text_id := _set_id(ngrams)) in seen:
                     continue
                 seen.add(text_id)
-                order = np.lexsort((ngrams, counts[(ngrams >> _RARITY_SHIFT).astype(np.int64)]))
+                order = np.lexsort((ngrams, common[(ngrams >> shift).astype(np.int64)]))
                 length = size - -(-percent * size // 100) + 1
                 postings = np.empty(length, dtype=_POSTING)
                 postings["ngram"] = ngrams[order[:length]]
@@ -124,8 +144,8 @@ def _chained(group: pa.Table) -> pa.Table:
     return pa.table({"a": pairs[0], "b": pairs[1]})
 
 
-def similar_pairs(sets: list[np.ndarray], block: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs of similar sets that connect all that similar pairs connect.
+def similar_pairs(sets: list[np.ndarray], block: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places i < j of all pairs of similar sets.
 
     With two blocks, only pairs of one set from each count; with one, all.
     """
@@ -138,42 +158,47 @@ def similar_pairs(sets: list[np.ndarray], block: np.ndarray, percent: int) -> li
     odd = 1 - 2 * odd
     differ = (width - odd @ odd.T) / 2
     total = sizes[:, None] + sizes[None, :]
-    possible = (100 + percent) * differ <= (100 - percent) * total
+    possible = np.triu((100 + percent) * differ <= (100 - percent) * total, 1)
     if block.min() != block.max():
         possible &= block[:, None] != block[None, :]
-    root = list(range(len(sets)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = i = root[root[i]]
-        return i
-
-    links = []
-    for i, j in zip(*map(np.ndarray.tolist, np.nonzero(np.triu(possible, 1)))):
-        a, b = find(i), find(j)
-        if a != b:
-            both = np.concatenate((sets[i], sets[j]))
-            both.sort()
-            shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            if 100 * shared >= percent * (len(both) - shared):
-                links.append((i, j))
-                root[max(a, b)] = min(a, b)
-    return links
+
+    known, places = np.unique(np.concatenate(sets), return_inverse=True)
+    own = np.split(places, np.cumsum(sizes)[:-1])
+    within = np.zeros(len(known), dtype=bool)
+    links = [np.empty((2, 0), dtype=np.int64)]
+    for i in np.flatnonzero(possible.any(axis=1)):
+        others = np.flatnonzero(possible[i])
+        within[own[i]] = True
+        starts = np.cumsum(sizes[others]) - sizes[others]
+        shared = np.add.reduceat(within[np.concatenate([own[j] for j in others])], starts, dtype=np.int64)
+        within[own[i]] = False
+        others = others[100 * shared >= percent * (sizes[i] + sizes[others] - shared)]
+        links.append(np.stack([np.full(len(others), i), others]))
+    first, second = np.concatenate(links, axis=1)
+    return first, second
 
 
 def _verified(percent: int):
     def verify(group: pa.Table) -> pa.Table:
+        """a and b of links that connect what all links connect; with b null, how many texts a links with."""
         clusters = group["cluster"].to_numpy()
         order = np.argsort(clusters, kind="stable")
-        ids, blocks, data = group["set_id"].to_numpy(), group["block"].to_numpy(), group["ngrams"]
-        links = []
+        ids, blocks, copies, data = *(group[name].to_numpy() for name in ("set_id", "block", "copies")), group["ngrams"]
+        found = [np.empty((3, 0), dtype=np.int64)]
         for rows in np.split(order, np.flatnonzero(np.diff(clusters[order])) + 1):
             rows = rows[np.unique(ids[rows], return_index=True)[1]]
-            if len(rows) > 1:
-                sets = [np.frombuffer(data[int(i)].as_buffer(), dtype=np.uint64) for i in rows]
-                links += [(ids[rows[i]], ids[rows[j]]) for i, j in similar_pairs(sets, blocks[rows], percent)]
-        a, b = zip(*links) if links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            if len(rows) < 2:
+                continue
+            i, j = similar_pairs([np.frombuffer(data[int(r)].as_buffer(), dtype=np.uint64) for r in rows], blocks[rows], percent)
+            linked = np.zeros(len(rows), dtype=np.int64)
+            np.add.at(linked, i, copies[rows[j]])
+            np.add.at(linked, j, copies[rows[i]])
+            root = local_components(len(rows), i, j)
+            some, moved = np.flatnonzero(linked), np.flatnonzero(root != np.arange(len(rows)))
+            found.append(np.stack([ids[rows[some]], np.zeros(len(some), dtype=np.int64), linked[some]]))
+            found.append(np.stack([ids[rows[moved]], ids[rows[root[moved]]], np.zeros(len(moved), dtype=np.int64)]))
+        a, b, linked = np.concatenate(found, axis=1)
+        return pa.table({"a": a, "b": pa.array(b, mask=linked > 0), "linked": linked})
 
     return verify
 
@@ -188,50 +213,61 @@ def _sets_of(members: DataFrame, words: int) -> DataFrame:
             data = pa.array([x.tobytes() for x in sets], pa.binary())
             yield pa.RecordBatch.from_arrays([*part.columns[1:], data], [*part.schema.names[1:], "ngrams"]).filter(pa.array(same, pa.bool_()))
 
-    rows = members.select("text", "set_id", "cluster", "blocks", "block")
-    return rows.mapInArrow(batches, "set_id long, cluster long, blocks long, block long, ngrams binary")
+    rows = members.select("text", "set_id", "cluster", "copies", "blocks", "block")
+    return rows.mapInArrow(batches, "set_id long, cluster long, copies long, blocks long, block long, ngrams binary")
 
 
 def similar_texts(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id for every row of `docs`.
+    """doc_id, n_shingles, component_id and n_links for every row of `docs`.
 
     A text's set is its distinct lower-cased n-grams of `words` words; a text with fewer words has
     one, all its words, and a null or empty text none. Texts link if 100 times the number of
     n-grams in both is at least `percent` times the number in either. component_id is the smallest
-    doc_id that links lead to, the row's own included; a text without words is on its own.
-    Repeated rows link with each other. Sets are told apart by 64-bit hashes.
+    doc_id that links lead to, the row's own included, and n_links the number of other rows that the
+    row links with directly; a text without words is on its own. Repeated rows link with each other.
+    A text that only rows without doc_id hold links with equal sets alone. Sets are told apart by
+    64-bit hashes.
     """
-    found = settled(spark, _sets(docs, words))
-    sets = found.where("part IS NULL").drop("part", "vector")
-    counts = summed_vectors(found.where("part IS NOT NULL").select(F.lit("ngrams").alias("name"), "part", "vector"))
+    found = settled(spark, _sets(docs, words, _rarity_bits(docs)))
+    sets = found.where("part IS NULL").select("doc_id", "n_shingles", "set_id")
+    counts = summed_vectors(found.where("part IS NOT NULL").select("name", "part", "vector"))
     if not counts:
-        return sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+        return sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
     rows = sets.agg(F.sum(F.col("n_shingles") * (100 - percent) / 100 + 1)).first()[0] or 0
-    prefixes = _prefixes(docs, words, percent, counts["ngrams"], int(rows / _BUCKET_ROWS) + 1)
+    prefixes = _prefixes(docs, words, percent, _commonness(counts), int(rows / _BUCKET_ROWS) + 1)
     chains = prefixes.groupBy("bucket").applyInArrow(_chained, "a long, b long")
     clusters = connected_components(spark, chains).toDF("set_id", "cluster")
 
-    per_set = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    per_set = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size")
+    )
+    per_set = settled(spark, per_set)
     members = settled(spark, per_set.join(clusters, "set_id"))
-    blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
+    needed = F.greatest(F.ceil(F.count("*") / _BLOCK), F.ceil(F.sum("size") / _BLOCK_NGRAMS))
+    blocks = members.groupBy("cluster").agg(needed.alias("blocks"))
+    bins = members.agg((F.count("*") / _BLOCK + F.coalesce(F.sum("size"), F.lit(0)) / _BLOCK_NGRAMS).cast("long")).first()[0] + 1
     members = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
     # The members grow with the documents, so they are merged, not broadcast, at every size.
     texts = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     paired = _sets_of(texts, words).withColumn("other", other)
     paired = paired.select(
-        "set_id", "cluster", "block", "ngrams", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
+        "set_id", "cluster", "copies", "block", "ngrams", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
     )
-    bins = members.count() // _BLOCK + 1
     grouped = paired.groupBy(F.pmod(F.xxhash64("cluster"), F.lit(bins)).alias("bin"), "i", "j")
-    links = grouped.applyInArrow(_verified(percent), "a long, b long")
-
-    groups = connected_components(spark, links).toDF("set_id", "root")
-    rooted = sets.join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    rooted = settled(spark, rooted.select("doc_id", "n_shingles", "root"))
-    least = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("least"))
-    component = F.coalesce("least", "doc_id").alias("component_id")
-    return rooted.join(least, "root", "left").select("doc_id", "n_shingles", component)
+    links = settled(spark, grouped.applyInArrow(_verified(percent), "a long, b long, linked long"))
+
+    groups = connected_components(spark, links.where("b IS NOT NULL").select("a", "b")).toDF("set_id", "root")
+    linked = links.where("b IS NULL").groupBy(F.col("a").alias("set_id")).agg(F.sum("linked").alias("linked"))
+    # Most texts are on their own; only the others are joined with the documents.
+    of_sets = per_set.join(groups.join(linked, "set_id"), "set_id", "left").where("copies > 1 OR root IS NOT NULL")
+    of_sets = of_sets.withColumn("root", F.coalesce("root", "set_id"))
+    least = of_sets.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    n_links = F.col("copies") - 1 + F.coalesce("linked", F.lit(0))
+    of_sets = of_sets.join(least, "root").select("set_id", "component_id", n_links.alias("n_links"))
+    return sets.join(of_sets, "set_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )
 
 
 def document_links(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,8 +3,11 @@ import gzip
 import hashlib
 import io
 import random
+from itertools import combinations
 
-from tripfit.llm.language import identify_languages, learn_languages
+import numpy as np
+
+from tripfit.llm.language import identify_languages, language_shares, learn_languages
 from tripfit.llm.warc import read_archives, record, records_in_range, write_archives
 
 
@@ -48,3 +51,26 @@ def test_languages_of_plain_and_mixed_texts(spark, documents):
     assert abs(got[2].score - 0.7) < 0.15
     nothing = learn_languages(documents([]))
     assert identify_languages(documents([(1, "abc")]), nothing).first().lang_pred == "und"
+
+
+def test_languages_of_mixtures_equal_a_search_of_all_sets():
+    """N-grams drawn from known mixtures of four made-up languages, and the best of all 15 sets for each."""
+    rng = np.random.default_rng(6)
+    likelihoods = rng.dirichlet(np.full(60, 0.3), size=4) * 0.97 + 0.03 / 60
+    mixtures = [(1, 0, 0, 0), (0, 0.5, 0.5, 0), (0.7, 0, 0, 0.3), (0.4, 0.3, 0.3, 0), (0.25, 0.25, 0.25, 0.25), (0, 0, 0.98, 0.02)]
+    counts = np.stack([rng.multinomial(n, np.array(m) @ likelihoods) for m in mixtures for n in (40, 3000)])
+    got = language_shares(counts, likelihoods.astype(np.float32), penalty=2.0)
+    for text, found in zip(counts, got):
+        best = None
+        for size in range(1, 5):
+            for chosen in combinations(range(4), size):
+                shares = np.isin(range(4), chosen) / size
+                for _ in range(400):
+                    each = shares[:, None] * likelihoods
+                    shares = (text * each / each.sum(axis=0)).sum(axis=1) / text.sum()
+                # An n-gram of four bytes overlaps the next, so the penalty counts four times.
+                value = text @ np.log(shares @ likelihoods) - size * 4 * 2.0 * np.log(text.sum() + 2)
+                if best is None or value > best[0]:
+                    best = value, shares
+        assert np.array_equal(found > 0, best[1] > 0)
+        assert np.abs(found - best[1]).max() < 0.02

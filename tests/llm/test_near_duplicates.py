@@ -67,6 +67,30 @@ def test_similar_texts_equal_all_pairs(spark, documents, odd_texts, monkeypatch,
     assert similar_texts(spark, documents([])).count() == 0
 
 
+@pytest.mark.parametrize("listed", [16, 2])
+def test_texts_that_share_a_passage_only_are_no_candidates(spark, documents, monkeypatch, listed):
+    # Made-up texts: each shares 20 words with the next one and a common line with all, and the last two are near copies.
+    monkeypatch.setattr(ngram_join, "_LISTED", listed)
+    rng = random.Random(6)
+    line = [f"line{i}" for i in range(20)]
+    own = [[f"w{rng.randrange(10**9)}" for _ in range(800)] for _ in range(60)]
+    texts = [" ".join(a + b[:20] + line) for a, b in zip(own, own[1:])]
+    texts.append(texts[-1].replace(own[-2][400], "other"))
+    sent, sets_of = [], ngram_join._sets_of
+    monkeypatch.setattr(ngram_join, "_sets_of", lambda members, words: sent.append(members.count()) or sets_of(members, words))
+    got = {r.doc_id: (r.component_id, r.n_links) for r in similar_texts(spark, documents(list(enumerate(texts)))).collect()}
+    assert got == {**{i: (i, 0) for i in range(58)}, 58: (58, 1), 59: (58, 1)}
+    assert sent == [2]
+
+
+def test_links_within_a_block_count_once_if_another_block_is_empty(spark, documents, monkeypatch):
+    # Two blocks for each three texts, so that in some groups one block has them all.
+    monkeypatch.setattr(ngram_join, "_BLOCK_NGRAMS", 100)
+    texts = [" ".join(f"w{group}.{i}" for i in range(60)) + f" x{copy}" for group in range(20) for copy in range(3)]
+    got = similar_texts(spark, documents(list(enumerate(texts)))).collect()
+    assert {r.doc_id: (r.component_id, r.n_links) for r in got} == {i: (i - i % 3, 2) for i in range(60)}
+
+
 @pytest.mark.parametrize("block_bytes", [16 << 20, 3000])
 def test_shared_passages_equal_a_plain_search(spark, documents, odd_texts, monkeypatch, block_bytes):
     monkeypatch.setattr(suffix_dedup, "_BLOCK_BYTES", block_bytes)

@@ -5,13 +5,16 @@ sets are in one order. With rare n-grams first, few other texts share them.
 
 1. Count the corpus's n-grams in buckets, whose number grows with the corpus, to tell rare from
    common ones.
-2. Give each text's first n-grams (its prefix) to the task that owns them. Texts that meet there and
-   whose lengths and places in the prefix allow the similarity are chained into clusters of
-   candidates: a chain, not all pairs, so a common n-gram costs no more than its number of texts.
-3. Within a cluster, every pair is looked at once, in blocks. One bit for each bucket of n-grams,
-   set if the bucket holds an odd number of them, bounds from below how much two sets differ; this
-   filters on what follows the prefix. Pairs that pass are compared in full, once. What leaves a
-   block is each text's number of links and a few links that connect the same texts as all of them.
+2. Give each text's first n-grams (its prefix) to the task that owns them. The longer the prefixes,
+   the more n-grams two similar texts share in them, so large texts that meet by chance are told
+   apart by the number they share. Pairs that share enough, and whose lengths and places in the
+   prefix allow the similarity, are candidates. The texts of a common n-gram are chained instead, so
+   that it costs no more than its number of texts. Both give clusters of candidates.
+3. Fetch the texts of the clusters. Within a cluster, every pair is looked at once, in blocks. One
+   bit for each bucket of n-grams, set if the bucket holds an odd number of them, bounds from below
+   how much two sets differ; this filters on what follows the prefix. Pairs that pass are compared in
+   full, once. What leaves a block is each text's number of links and a few links that connect the
+   same texts as all of them.
 
 Texts with equal sets are one text from step 2 on, and get the same result.
 """
@@ -19,12 +22,13 @@ Texts with equal sets are one text from step 2 on, and get the same result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripfit.llm.components import connected_components, local_components
@@ -38,10 +42,19 @@ _RARITY_BITS = range(18, 25)
 _SLICE = 1 << 13
 _BUCKET_ROWS = 500_000
 _FLUSH_ROWS = 1_000_000
-#: About as many texts, and n-grams of texts, are compared with each other at a time.
+#: Similar texts share one more n-gram of their prefixes for each so many n-grams of the smaller one.
+_NGRAMS_PER_SHARED = 32
+#: The pairs of an n-gram are listed if no more texts have it in their prefixes.
+_LISTED = 16
+#: Texts compared with each other at a time. A block of a cluster, which is sent once for each other
+#: block, has about so many times as many texts, or n-grams, at most.
 _BLOCK = 1024
-_BLOCK_NGRAMS = 1 << 21
-_POSTING = np.dtype([("ngram", "<u8"), ("text", "<i8"), ("size", "<i8"), ("most", "<i8")])
+_BLOCKS_SENT = 8
+_BLOCK_NGRAMS = 1 << 22
+#: Bits of the filter that tells which documents may be in a cluster, as a power of two.
+_FILTER_BITS = 24
+_POSTING = np.dtype([("ngram", "<u8"), ("text", "<i8"), ("size", "<u4"), ("most", "<u4")])
+_MEETING = ["a", "b", "shared", "needed", "early", "ngram", "size"]
 
 
 def _set_id(ngrams: np.ndarray) -> int:
@@ -90,6 +103,11 @@ def _commonness(counts: dict[str | None, np.ndarray]) -> np.ndarray:
     return np.concatenate(slices)
 
 
+def _least_shared(size: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """How many n-grams of its prefix a text of this size shares with each similar text that isn't smaller."""
+    return np.minimum(1 + size // _NGRAMS_PER_SHARED, -(-percent * size // 100))
+
+
 def _prefixes(docs: DataFrame, words: int, percent: int, common: np.ndarray, buckets: int) -> DataFrame:
     """The prefix n-grams of all texts, packed into one row for each bucket of n-grams and task."""
     shift = np.uint64(65 - len(common).bit_length())
@@ -114,12 +132,12 @@ def _prefixes(docs: DataFrame, words: int, percent: int, common: np.ndarray, buc
                     continue
                 seen.add(text_id)
                 order = np.lexsort((ngrams, common[(ngrams >> shift).astype(np.int64)]))
-                length = size - -(-percent * size // 100) + 1
+                length = size - -(-percent * size // 100) + _least_shared(size, percent)
                 postings = np.empty(length, dtype=_POSTING)
                 postings["ngram"] = ngrams[order[:length]]
                 postings["text"], postings["size"] = text_id, size
                 # Texts larger than this can't be similar if this is the first n-gram they share.
-                postings["most"] = (size - np.arange(length)) * (100 + percent) // percent - size
+                postings["most"] = ((size - np.arange(length)) * (100 + percent) // percent - size).clip(0)
                 held.append(postings)
                 rows += length
                 if rows >= _FLUSH_ROWS:
@@ -131,17 +149,66 @@ def _prefixes(docs: DataFrame, words: int, percent: int, common: np.ndarray, buc
     return docs.select("text").mapInArrow(batches, "bucket long, postings binary")
 
 
-def _chained(group: pa.Table) -> pa.Table:
-    """Links that chain the texts sharing an n-gram, as far as sizes and places allow a pair."""
-    rows = np.concatenate([np.frombuffer(x.as_buffer(), dtype=_POSTING) for x in group["postings"]])
-    order = np.lexsort((rows["text"], rows["size"], rows["ngram"]))
-    rows = rows[order]
-    same = rows["ngram"][1:] == rows["ngram"][:-1]
-    number = np.cumsum(np.concatenate(([0], ~same)))
-    reach = np.maximum.accumulate((number << 34) + np.maximum(rows["most"], 0)) - (number << 34)
-    linked = same & (rows["size"][1:] <= reach[:-1]) & (rows["text"][1:] != rows["text"][:-1])
-    pairs = np.unique(np.stack([rows["text"][:-1][linked], rows["text"][1:][linked]]), axis=1)
-    return pa.table({"a": pairs[0], "b": pairs[1]})
+def _meetings(percent: int):
+    def meet(group: pa.Table) -> pa.Table:
+        """Pairs a < b: the n-grams they share here and need in all, and if the place of one allows the similarity.
+
+        An n-gram with too many texts for a list of pairs gives each text instead, as a, with the
+        least number that a pair with it needs.
+        """
+        rows = np.concatenate([np.frombuffer(x.as_buffer(), dtype=_POSTING) for x in group["postings"]])
+        rows = rows[np.lexsort((rows["text"], rows["size"], rows["ngram"]))]
+        rows = rows[np.concatenate(([True], rows[1:] != rows[:-1]))]
+        known, text = np.unique(rows["text"], return_inverse=True)
+        size, most = rows["size"].astype(np.int64), rows["most"].astype(np.int64)
+        starts = np.flatnonzero(np.concatenate(([True], rows["ngram"][1:] != rows["ngram"][:-1])))
+        counts = np.diff(starts, append=len(rows))
+        after = np.repeat(starts + counts, counts) - np.arange(len(rows)) - 1
+        common = np.repeat(counts > _LISTED, counts)
+
+        found, early, first = [], [], np.flatnonzero(~common)
+        for step in range(1, _LISTED):
+            first = first[after[first] >= step]
+            first = first[percent * size[first + step] <= 100 * size[first]]
+            second = first + step
+            found.append(np.minimum(text[first], text[second]) * len(known) + np.maximum(text[first], text[second]))
+            early.append((size[second] <= most[first]) & (size[first] <= most[second]))
+        pairs, place, shared = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+        early = np.bincount(place, weights=np.concatenate(early), minlength=len(pairs)) > 0
+        a, b = np.divmod(pairs, len(known))
+        sizes = np.zeros(len(known), dtype=np.int64)
+        sizes[text] = size
+        listed = {"a": known[a], "b": known[b], "shared": shared, "needed": _least_shared(np.minimum(sizes[a], sizes[b]), percent), "early": early}
+        needed = _least_shared(-(-percent * size[common] // 100), percent)
+        others = {"a": rows["text"][common], "needed": needed, "ngram": rows["ngram"][common].view(np.int64), "size": size[common]}
+        return pa.concat_tables([pa.table(listed), pa.table(others)], promote_options="default").select(_MEETING)
+
+    return meet
+
+
+def _candidates(spark: SparkSession, postings: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect every two similar texts, over others if need be.
+
+    Pairs are counted by the n-grams listed for both. Common n-grams, which aren't listed, may add as
+    many as the text with fewer of them has. Only texts with enough of those to be similar by them alone are
+    chained, by size.
+    """
+    kinds = "a long, b long, shared long, needed long, early boolean, ngram long, size long"
+    found = settled(spark, postings.groupBy("bucket").applyInArrow(_meetings(percent), kinds))
+    common = found.where("b IS NULL").select("a", "needed", "ngram", "size")
+    held = common.groupBy("a").agg(F.count("*").alias("held"), F.max("needed").alias("needed"))
+    before = Window.partitionBy("ngram").orderBy("size", "a")
+    chained = common.join(held.where("held >= needed").select("a"), "a", "left_semi")
+    chained = chained.select("a", "size", F.lag("a").over(before).alias("b"), F.lag("size").over(before).alias("smaller"))
+    chained = chained.where(F.col("size") * percent <= F.col("smaller") * 100)
+
+    pairs = found.where("b IS NOT NULL").groupBy("a", "b").agg(
+        F.sum("shared").alias("shared"), F.max("needed").alias("needed"), F.max("early").alias("early")
+    )
+    pairs = pairs.join(held.select("a", F.col("held").alias("of_a")), "a", "left").join(held.select(F.col("a").alias("b"), F.col("held").alias("of_b")), "b", "left")
+    more = F.least(F.coalesce("of_a", F.lit(0)), F.coalesce("of_b", F.lit(0)))
+    enough = (F.col("shared") + more >= F.col("needed")) & (F.col("early") | (more > 0))
+    return pairs.where(enough).select("a", "b").union(chained.select("a", "b"))
 
 
 def similar_pairs(sets: list[np.ndarray], block: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,22 +245,41 @@ def similar_pairs(sets: list[np.ndarray], block: np.ndarray, percent: int) -> tu
     return first, second
 
 
+def _compared(block: np.ndarray, i: int, j: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of texts to compare at a time, and the side of each: all pairs of block i with i == j, else those across."""
+
+    def parts(own: int) -> list[np.ndarray]:
+        places = np.flatnonzero(block == own)
+        return [places[first : first + _BLOCK] for first in range(0, len(places), _BLOCK)]
+
+    for a, b in combinations(parts(i), 2) if i == j else product(parts(i), parts(j)):
+        yield np.concatenate([a, b]), np.repeat([0, 1], [len(a), len(b)])
+    for a in parts(i) if i == j else []:
+        yield a, np.zeros(len(a), dtype=np.int64)
+
+
 def _verified(percent: int):
     def verify(group: pa.Table) -> pa.Table:
         """a and b of links that connect what all links connect; with b null, how many texts a links with."""
         clusters = group["cluster"].to_numpy()
         order = np.argsort(clusters, kind="stable")
         ids, blocks, copies, data = *(group[name].to_numpy() for name in ("set_id", "block", "copies")), group["ngrams"]
+        pair = group["i"][0].as_py(), group["j"][0].as_py()
         found = [np.empty((3, 0), dtype=np.int64)]
         for rows in np.split(order, np.flatnonzero(np.diff(clusters[order])) + 1):
             rows = rows[np.unique(ids[rows], return_index=True)[1]]
-            if len(rows) < 2:
-                continue
-            i, j = similar_pairs([np.frombuffer(data[int(r)].as_buffer(), dtype=np.uint64) for r in rows], blocks[rows], percent)
-            linked = np.zeros(len(rows), dtype=np.int64)
-            np.add.at(linked, i, copies[rows[j]])
-            np.add.at(linked, j, copies[rows[i]])
-            root = local_components(len(rows), i, j)
+            linked, joined = np.zeros(len(rows), dtype=np.int64), [np.empty((2, 0), dtype=np.int64)]
+            for places, side in _compared(blocks[rows], *pair):
+                if len(places) < 2:
+                    continue
+                sets = [np.frombuffer(data[int(r)].as_buffer(), dtype=np.uint64) for r in rows[places]]
+                i, j = similar_pairs(sets, side, percent)
+                np.add.at(linked, places[i], copies[rows[places[j]]])
+                np.add.at(linked, places[j], copies[rows[places[i]]])
+                root = local_components(len(places), i, j)
+                moved = np.flatnonzero(root != np.arange(len(places)))
+                joined.append(np.stack([places[moved], places[root[moved]]]))
+            root = local_components(len(rows), *np.concatenate(joined, axis=1))
             some, moved = np.flatnonzero(linked), np.flatnonzero(root != np.arange(len(rows)))
             found.append(np.stack([ids[rows[some]], np.zeros(len(some), dtype=np.int64), linked[some]]))
             found.append(np.stack([ids[rows[moved]], ids[rows[root[moved]]], np.zeros(len(moved), dtype=np.int64)]))
@@ -203,6 +289,18 @@ def _verified(percent: int):
     return verify
 
 
+def _perhaps_among(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The docs whose doc_id is among the members', and few others, found without moving the texts.
+
+    The members' hashes are bits of a filter, whose size is the same for any number of them.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS))
+    slots = members.select(slot.alias("slot")).selectExpr("slot >> 6 AS word", "1L << CAST(slot & 63 AS INT) AS bit")
+    words = slots.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    placed = docs.select("doc_id", "text", slot.alias("slot")).withColumn("word", F.shiftright("slot", 6))
+    return placed.join(F.broadcast(words), "word").where("getbit(bits, CAST(slot & 63 AS INT)) = 1").select("doc_id", "text")
+
+
 def _sets_of(members: DataFrame, words: int) -> DataFrame:
     """The n-grams of each member's text; rows whose text doesn't have the member's set go."""
 
@@ -233,22 +331,21 @@ def similar_texts(spark: SparkSession, docs: DataFrame, words: int = 5, percent:
     counts = summed_vectors(found.where("part IS NOT NULL").select("name", "part", "vector"))
     if not counts:
         return sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
-    rows = sets.agg(F.sum(F.col("n_shingles") * (100 - percent) / 100 + 1)).first()[0] or 0
+    rows = sets.agg(F.sum(F.col("n_shingles") * ((100 - percent) / 100 + 1 / _NGRAMS_PER_SHARED) + 1)).first()[0] or 0
     prefixes = _prefixes(docs, words, percent, _commonness(counts), int(rows / _BUCKET_ROWS) + 1)
-    chains = prefixes.groupBy("bucket").applyInArrow(_chained, "a long, b long")
-    clusters = connected_components(spark, chains).toDF("set_id", "cluster")
+    clusters = connected_components(spark, _candidates(spark, prefixes, percent)).toDF("set_id", "cluster")
 
     per_set = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size")
     )
     per_set = settled(spark, per_set)
     members = settled(spark, per_set.join(clusters, "set_id"))
-    needed = F.greatest(F.ceil(F.count("*") / _BLOCK), F.ceil(F.sum("size") / _BLOCK_NGRAMS))
+    needed = F.greatest(F.ceil(F.count("*") / (_BLOCKS_SENT * _BLOCK)), F.ceil(F.sum("size") / _BLOCK_NGRAMS))
     blocks = members.groupBy("cluster").agg(needed.alias("blocks"))
     bins = members.agg((F.count("*") / _BLOCK + F.coalesce(F.sum("size"), F.lit(0)) / _BLOCK_NGRAMS).cast("long")).first()[0] + 1
     members = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
     # The members grow with the documents, so they are merged, not broadcast, at every size.
-    texts = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id")
+    texts = _perhaps_among(docs, members).join(members.hint("merge"), "doc_id")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     paired = _sets_of(texts, words).withColumn("other", other)
     paired = paired.select(

@@ -76,6 +76,8 @@ def test_texts_that_share_a_passage_only_are_no_candidates(spark, documents, mon
     own = [[f"w{rng.randrange(10**9)}" for _ in range(800)] for _ in range(60)]
     texts = [" ".join(a + b[:20] + line) for a, b in zip(own, own[1:])]
     texts.append(texts[-1].replace(own[-2][400], "other"))
+    # N-grams in no order of rarity, as in a corpus so large that all buckets have about as many.
+    monkeypatch.setattr(ngram_join, "_commonness", lambda counts: np.zeros(1 << 18, dtype=np.uint8))
     sent, sets_of = [], ngram_join._sets_of
     monkeypatch.setattr(ngram_join, "_sets_of", lambda members, words: sent.append(members.count()) or sets_of(members, words))
     got = {r.doc_id: (r.component_id, r.n_links) for r in similar_texts(spark, documents(list(enumerate(texts)))).collect()}

@@ -1,4 +1,7 @@
+import numpy as np
+
 import corpus_pipeline
+from tripfit.llm import ngram_join
 
 
 def test_stages_keep_columns_whose_names_they_use_themselves(spark, documents):
@@ -22,3 +25,17 @@ def test_stages_keep_columns_whose_names_they_use_themselves(spark, documents):
     assert kept["line dedup"] == [x for x in everything if x != (2, near)]  # one word from an earlier line
     assert kept["n-gram Jaccard join"] == [x for x in everything if x != (2, near)]
     assert set(kept["mixing sources"]) <= set(everything)
+
+
+def test_near_duplicates_compare_only_texts_that_share_much(spark, documents, monkeypatch):
+    # Made-up texts: each repeats 40 words of the one before, and the last is a near copy.
+    own = [[f"w{i}.{j}" for j in range(1000)] for i in range(30)]
+    texts = [" ".join(words + before[:40]) for before, words in zip(own, own[1:])]
+    texts.append(texts[-1].replace("w29.500", "other"))
+    # N-grams in no order of rarity, as in a corpus so large that all buckets have about as many.
+    monkeypatch.setattr(ngram_join, "_commonness", lambda counts: np.zeros(1 << 18, dtype=np.uint8))
+    sent, sets_of = [], ngram_join._sets_of
+    monkeypatch.setattr(ngram_join, "_sets_of", lambda members, words: sent.append(members.count()) or sets_of(members, words))
+    kept = corpus_pipeline.near_duplicates(spark, documents(list(enumerate(texts))), "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(29))
+    assert sent == [2]

@@ -205,7 +205,8 @@ def _candidates(spark: SparkSession, postings: DataFrame, percent: int) -> DataF
     pairs = found.where("b IS NOT NULL").groupBy("a", "b").agg(
         F.sum("shared").alias("shared"), F.max("needed").alias("needed"), F.max("early").alias("early")
     )
-    pairs = pairs.join(held.select("a", F.col("held").alias("of_a")), "a", "left").join(held.select(F.col("a").alias("b"), F.col("held").alias("of_b")), "b", "left")
+    held = held.select("a", "held")
+    pairs = pairs.join(held.toDF("a", "of_a"), "a", "left").join(held.toDF("b", "of_b"), "b", "left")
     more = F.least(F.coalesce("of_a", F.lit(0)), F.coalesce("of_b", F.lit(0)))
     enough = (F.col("shared") + more >= F.col("needed")) & (F.col("early") | (more > 0))
     return pairs.where(enough).select("a", "b").union(chained.select("a", "b"))

@@ -1,7 +1,11 @@
+import time
+from pathlib import Path
+
 import numpy as np
 
 import corpus_pipeline
 from tripfit.llm import ngram_join
+from tripfit.llm.stages import settled
 
 
 def test_stages_keep_columns_whose_names_they_use_themselves(spark, documents):
@@ -39,3 +43,15 @@ def test_near_duplicates_compare_only_texts_that_share_much(spark, documents, mo
     kept = corpus_pipeline.near_duplicates(spark, documents(list(enumerate(texts))), "").collect()
     assert sorted(r.doc_id for r in kept) == list(range(29))
     assert sent == [2]
+
+
+def test_a_settled_step_leaves_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    files = lambda: {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+    before = files()
+    rows = settled(spark, spark.range(1000).repartition(5, "id"))
+    end = time.monotonic() + 10
+    while files() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not files() - before
+    assert rows.count() == 1000

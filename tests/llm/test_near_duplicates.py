@@ -135,6 +135,13 @@ def test_lines_repeated_exactly_or_but_for_one_sentence_go(spark, documents):
     assert without_repeated_lines(spark, documents([])).count() == 0
 
 
+def test_lines_are_compared_before_texts_are_joined(spark, documents, capsys):
+    # So the shuffle files of the comparison are gone when whole texts are shuffled.
+    without_repeated_lines(spark, documents([(1, "One two three four five."), (2, "One two three four six.")])).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "levenshtein" not in plan
+
+
 @pytest.mark.parametrize("block", [4096, 16])
 def test_near_vectors_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(vector_dedup, "_BLOCK", block)

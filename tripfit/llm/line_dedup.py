@@ -174,7 +174,7 @@ def repeated_lines(
     ]
     signs = long.select("line_id", _word_signs("words").alias("signs"))
     compared = pairs[0].union(pairs[1]).distinct().join(signs, "line_id").join(signs.toDF("earlier_id", "earlier_signs"), "earlier_id")
-    near = compared.where(F.levenshtein("signs", "earlier_signs", MOST_WORDS) >= 0).select("line_id").distinct()
+    near = settled(spark, compared.where(F.levenshtein("signs", "earlier_signs", MOST_WORDS) >= 0).select("line_id").distinct())
 
     decided = firsts.select("line_id", F.col("at").alias("first")).join(near.withColumn("near", F.lit(True)), "line_id", "left")
     gone = lines.select("line_id", "at").join(decided, "line_id").where("near OR at > first")

@@ -1,12 +1,13 @@
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
 
 from tripfit.llm import ngram_join, suffix_dedup, vector_dedup
 from tripfit.llm.components import connected_components
-from tripfit.llm.line_dedup import without_repeated_lines
+from tripfit.llm.line_dedup import _halved_lines, without_repeated_lines
 from tripfit.llm.ngram_join import similar_texts
 from tripfit.llm.suffix_dedup import without_shared_passages
 from tripfit.llm.vector_dedup import near_vectors
@@ -207,3 +208,16 @@ def test_vectors_just_above_the_limit_meet_among_hundreds_of_cells(spark):
     frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(pairs)], "vec_id long, embedding array<double>, label int")
     got = near_vectors(spark, frame, cell_rows=10).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (1, i % 1000) for i in range(2000)}
+
+
+def test_code_that_reads_every_line_can_be_compiled(documents, capsys):
+    _halved_lines(documents([(1, "One two three four five.")]), 5, 5).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_white_space_does_not_tell_lines_apart(spark, documents):
+    first = "One two. Three four! Five six? Seven eight; nine ten."
+    others = [first.upper(), f" {first}\r", first.replace(" ", "  "), first.replace(" ", "\t"), first.replace(" ", " \x0b", 1), f"{first}\x0c"]
+    got = without_repeated_lines(spark, documents(list(enumerate([first, *others])))).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [first] + [""] * len(others)

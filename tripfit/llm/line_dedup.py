@@ -12,6 +12,8 @@ line get variants, and only for the units outside that half.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,22 +25,22 @@ LEAST_WORDS = 5
 LEAST_SENTENCES = 5
 #: A line with one changed sentence repeats another if no more words differ.
 MOST_WORDS = 4
-#: White space other than a single space character; most lines have none, so little is replaced.
+#: White space other than a single space character, and what a line with any of it contains.
 _SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+_SPACE_SIGNS = ("  ", "\t", "\x0b", "\x0c", "\r")
 
 
 def _normal(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), _SPACE, " "))
-
-
-def _words(line: str) -> Column:
-    return F.split(line, " ")
+    """The line in lower case with single spaces. Most lines have no others, and a plain search is cheaper than a pattern."""
+    lower, spaced = F.lower(line), reduce(Column.__or__, [F.contains(line, F.lit(sign)) for sign in _SPACE_SIGNS])
+    return F.trim(F.when(spaced, F.regexp_replace(lower, _SPACE, " ")).otherwise(lower))
 
 
-def _sentences(line: Column, least: int) -> Column:
-    """The sentences of a line, or none if it has fewer marks than `least` sentences need."""
-    marks = F.length(line) - F.length(F.translate(line, ".!?;", ""))
-    return F.when(marks >= least - 1, F.split(line, r"(?<=[.!?;]) "))
+def _by_sentence(line: Column) -> Column:
+    """A normal line, which has no line breaks, with one instead of the space behind each sentence."""
+    for mark in ".!?;":
+        line = F.replace(line, F.lit(f"{mark} "), F.lit(f"{mark}\n"))
+    return line
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -47,19 +49,32 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(F.struct("doc_id", "place").alias("at"), "line")
 
 
-def _half_keys(units: Column, least: int) -> Column:
-    """Hashes of a line's first and last units, a little under half each, in turn; none for short lines.
+def _half_keys(line: Column, gap: str, least: int) -> Column:
+    """The number of a line's units, which `gap` parts, and hashes of its first and last ones, a little under half each.
 
     One edit leaves one half as it is, so lines one edit apart have such a hash in common. Lengths
-    may differ by one, so each line has the halves of its own length and of the next smaller one.
+    may differ by one, so each line has the halves of its own length and of the next smaller one, in
+    turn. Short lines have none. Halves are hashed as text, without taking the line apart.
     """
-    count, keys = F.size(units), []
+    count, keys = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(gap), F.lit(""))) + 1, []
     for fewer in (1, 2):
-        half = F.greatest(F.floor((count - fewer) / 2).cast("int"), F.lit(0))
+        half = F.floor((count - fewer) / 2).cast("int")
         new = F.lit(True) if fewer == 1 else count % 2 == 1  # else both lengths have the same halves
-        keys.append(F.when(new, F.xxhash64(F.lit("first"), half, F.slice(units, F.lit(1), half))))
-        keys.append(F.when(new, F.xxhash64(F.lit("last"), half, F.slice(units, count - half + 1, half))))
-    return F.when(count >= least, F.array(*keys))
+        for name, side in (("first", half), ("last", -half)):
+            keys.append(F.when(new, F.xxhash64(F.lit(name), half, F.call_function("substring_index", line, F.lit(gap), side))))
+    return F.struct(count.alias("count"), F.when(count >= least, F.array(*keys)).alias("halves"))
+
+
+def _halved_lines(docs: DataFrame, least_words: int, least_sentences: int) -> DataFrame:
+    """at, line_id (a hash of the normal line) and, as words and as sentences, the half keys of every line with words.
+
+    This reads every line of the corpus. Its generated code must stay below 8000 bytes a method, as the
+    JVM doesn't compile longer ones.
+    """
+    lines = _lines(docs).select("at", _normal(F.col("line")).alias("line"))
+    lines = lines.select("at", "line", _by_sentence(F.col("line")).alias("by_sentence"))
+    words, sentences = _half_keys(F.col("line"), " ", least_words), _half_keys(F.col("by_sentence"), "\n", least_sentences)
+    return lines.select("at", F.xxhash64("line").alias("line_id"), words.alias("words"), sentences.alias("sentences"))
 
 
 def _with_equal_halves(firsts: DataFrame, kind: str) -> DataFrame:
@@ -148,26 +163,20 @@ def repeated_lines(
     it also goes if the earliest line that is one sentence away differs by at most MOST_WORDS words.
     Lines without words stay.
     """
-    least = {"words": least_words, "sentences": least_sentences}
-
-    def units(line: Column) -> list[Column]:
-        return [_words(line).alias("words"), _sentences(line, least_sentences).alias("sentences")]
-
-    lines = _lines(docs.select("doc_id", "text")).select("at", _normal(F.col("line")).alias("line"))
-    lines = lines.select("at", F.xxhash64("line").alias("line_id"), *units(F.col("line")))
-    kinds = [F.struct(F.size(kind).alias("count"), _half_keys(F.col(kind), n).alias("halves")).alias(kind) for kind, n in least.items()]
-    lines = settled(spark, lines.select("at", "line_id", *kinds))
-    firsts = lines.groupBy("line_id").agg(F.min(F.struct("at", *least)).alias("first"))
+    kinds = ("words", "sentences")
+    lines = settled(spark, _halved_lines(docs.select("doc_id", "text"), least_words, least_sentences))
+    firsts = lines.groupBy("line_id").agg(F.min(F.struct("at", *kinds)).alias("first"))
     firsts = settled(spark, firsts.select("line_id", "first.*"))
 
-    shared = [_with_equal_halves(firsts, kind).select("line_id", F.struct("same_first", "same_last", "uneven").alias(kind)) for kind in least]
+    shared = [_with_equal_halves(firsts, kind).select("line_id", F.struct("same_first", "same_last", "uneven").alias(kind)) for kind in kinds]
     wanted = shared[0].join(shared[1].withColumnRenamed("sentences", "by_sentence"), "line_id", "full").withColumnRenamed("words", "by_word")
     wanted = settled(spark, firsts.select("line_id", "at").join(wanted, "line_id"))
     long = _lines(docs.select("doc_id", "text")).join(wanted, "at")
     # As a difference, this is no join key, which would be worked out for every line of the corpus.
     same = F.xxhash64("line").bitwiseXOR(F.col("line_id")) == 0
     long = long.withColumn("line", _normal(F.col("line"))).where(same).dropDuplicates(["line_id"])
-    long = settled(spark, long.select("line_id", "at", "by_word", "by_sentence", *units(F.col("line"))))
+    units = F.split("line", " ").alias("words"), F.split(_by_sentence(F.col("line")), "\n").alias("sentences")
+    long = settled(spark, long.select("line_id", "at", "by_word", "by_sentence", *units))
     pairs = [
         _one_edit_apart(long.where(f"{by} IS NOT NULL").select("line_id", "at", F.col(kind).alias("units"), f"{by}.*"))
         for kind, by in (("words", "by_word"), ("sentences", "by_sentence"))

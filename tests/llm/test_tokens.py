@@ -23,6 +23,23 @@ def test_encoder_equals_the_tokenizer_on_whole_texts(tokenizer_folder, odd_texts
         assert np.frombuffer(encode(text), "<u4").tolist() == ids_of(plain, text)
 
 
+@pytest.mark.parametrize("name, drops_space", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_words_are_encoded_once_for_all_marks_behind_them(tokenizer_folder, name, drops_space, monkeypatch):
+    plain = Tokenizer.from_file(os.path.join(tokenizer_folder, name))
+    letters = [chr(i) for i in range(0x20, 0x250)]
+    odd = ["don't. dogs'. 's, a<|endoftext|> <|endoftext|>. x_ _x_ 3. e\u0301. \u0301. a.\u0338 \u0130.", *(f"Ab{x}. {x}b, {x}!{x}" for x in letters)]
+    encode = TextEncoder(tokenizer_json(name), drops_space)
+    for text in (*odd, " ".join(odd)):
+        assert np.frombuffer(encode(text), "<u4").tolist() == ids_of(plain, text)
+
+    seen, whole = [], TextEncoder._encode
+    monkeypatch.setattr(TextEncoder, "_encode", lambda self, texts: seen.extend(texts) or whole(self, texts))
+    encode = TextEncoder(tokenizer_json(name), drops_space)
+    for text in ("a tramway", "a tramway, a tramway.", "a tramway!?"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == ids_of(plain, text)
+    assert " ".join(seen).count("tramway") == 1
+
+
 def test_stored_tokens_round_trip(spark, documents, odd_texts, tokenizer_folder, scratch):
     plain = Tokenizer.from_file(os.path.join(tokenizer_folder, "word_bpe_49k.json"))
     rows = [(3 * i, text) for i, text in enumerate(odd_texts)]
